@@ -1,0 +1,26 @@
+-- Won leads of the any-visit attribution with their lag.
+WITH attributed AS (
+  WITH visits AS (
+    SELECT * FROM sessions
+  ), pairs AS (
+    SELECT s.visitor_id, s.visit_date, s.source, s.medium, s.campaign,
+           l.lead_id, l.created_at, l.amount, l.closing_reason, l.status_id
+    FROM visits s
+    LEFT JOIN leads l
+      ON s.visitor_id = l.visitor_id AND CAST(l.created_at AS DATE) >= CAST(s.visit_date AS DATE)
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+      PARTITION BY visitor_id
+      ORDER BY visit_date DESC, source ASC NULLS LAST, medium ASC NULLS LAST, campaign ASC NULLS LAST,
+               created_at ASC NULLS LAST, lead_id ASC NULLS LAST, amount ASC NULLS LAST,
+               closing_reason ASC NULLS LAST, status_id ASC NULLS LAST) AS rn
+    FROM pairs
+  )
+  SELECT visitor_id, visit_date, source AS utm_source, medium AS utm_medium, campaign AS utm_campaign,
+         lead_id, created_at, amount, closing_reason, status_id
+  FROM ranked WHERE rn = 1
+), lags AS (
+  SELECT visitor_id, visit_date, created_at, lead_id, amount, created_at - visit_date AS days_till_lead
+  FROM attributed WHERE status_id = 142
+)
+SELECT * FROM lags
