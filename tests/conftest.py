@@ -30,6 +30,7 @@ def spark(scratch):
         SparkSession.builder.master("local[8]")
         .appName("touchpoint-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "6g")
