@@ -51,7 +51,7 @@ def lag_micros(start: Column | str, end: Column | str) -> Column:
 def clean_tag(col: Column | str) -> Column:
     """A UTM tag trimmed of surrounding white space and lower-cased; empty is null."""
     c = F.col(col) if isinstance(col, str) else col
-    cleaned = F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    cleaned = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
     return F.when(cleaned == "", F.lit(None).cast("string")).otherwise(cleaned)
 
 

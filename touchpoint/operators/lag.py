@@ -41,36 +41,47 @@ def lead_lag(attributed: DataFrame, won_status: int = WON_STATUS) -> DataFrame:
     )
 
 
-def global_positions(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
-    """Add ``_pos`` (1..n, in ``order``) and ``_n`` (row count) to every row.
-
-    ``order`` should make rows unique (add a tie-breaker column) so positions
-    are deterministic.
+def global_positions(
+    df: DataFrame, order: list[str], partitions: int | None = None, by: list[str] | None = None
+) -> DataFrame:
+    """Add ``_pos`` (1..n in ``order``) and ``_n`` (row count) to every row.
+
+    With ``by``, positions and counts are per group of ``by`` instead, still
+    without putting a group in one task: a group spanning several range
+    partitions is numbered from its per-partition counts. ``order`` should make
+    rows unique (add a tie-breaker) so positions are deterministic.
     """
+    by = list(by or [])
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = by + list(order)
     ordered = (
-        df.repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(partitions, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_base"))
-    everything = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ordered.groupBy("_part", *by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_base"))
+    # One row per (partition, group): bounded by partitions x groups that
+    # straddle them, so it is small enough to broadcast.
+    group = Window.partitionBy(*by) if by else Window.partitionBy()
+    everything = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_part",
+        *by,
         "_base",
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"),
         F.sum("_cnt").over(everything).alias("_n"),
     )
-    # One row per partition: its size is bounded by the partition count.
-    return (
-        ordered.join(F.broadcast(offsets), "_part")
-        .withColumn("_pos", F.col("_start") + (F.col("_local") - F.col("_base")) + 1)
-        .drop("_part", "_local", "_base", "_start")
+    join_on = [ordered["_part"] == offsets["_part"]] + [ordered[c].eqNullSafe(offsets[c]) for c in by]
+    joined = ordered.join(F.broadcast(offsets), join_on).select(
+        ordered["*"], offsets["_base"], offsets["_start"], offsets["_n"]
+    )
+    return joined.withColumn("_pos", F.col("_start") + (F.col("_local") - F.col("_base")) + 1).drop(
+        "_part", "_local", "_base", "_start"
     )
 
 
@@ -105,3 +116,33 @@ def lag_cutoff(lags: DataFrame, bucket: int = 9, buckets: int = 10) -> DataFrame
     end = F.floor(n / buckets) * bucket + F.least(F.lit(bucket), n % buckets)
     hit = (F.col("_pos") == end) & (n >= bucket)
     return ranked.agg(F.max(F.when(hit, F.col("days_till_lead"))).alias("days_90_percent_leads_closed"))
+
+
+def lag_percentiles_by(lags: DataFrame, by: str, fractions: dict[str, float]) -> DataFrame:
+    """Exact nearest-rank percentiles of ``lag_seconds`` per group.
+
+    For each fraction f the value is the one at sorted position ceil(f * n),
+    the smallest whose cumulative share reaches f (no interpolation).
+    """
+    ranked = global_positions(lags, ["lag_seconds", "visitor_id"], by=[by])
+    aggs = [F.max("_n").alias("won_leads")]
+    for name, f in fractions.items():
+        aggs.append(F.max(F.when(F.col("_pos") == F.ceil(F.col("_n") * F.lit(f)), F.col("lag_seconds"))).alias(name))
+    return ranked.groupBy(by).agg(*aggs)
+
+
+def approx_lag_quantiles(lags: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.75, 0.9, 0.99),
+                         accuracy: int = 10_000) -> DataFrame:
+    """Approximate lag quantiles (Greenwald-Khanna sketches, merged per partition).
+
+    The rank error is at most n / ``accuracy``. One row per quantile, with a
+    null value when there are no lags.
+    """
+    seconds = (lag_micros("visit_date", "created_at") / F.lit(1_000_000.0)).cast("double")
+    est = lags.agg(F.percentile_approx(seconds, list(quantiles), accuracy).alias("_v"))
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    nulls = F.array(*[F.lit(None).cast("double") for _ in quantiles])
+    zipped = F.arrays_zip(qs.alias("q"), F.coalesce(F.col("_v"), nulls).alias("lag_seconds"))
+    return est.select(F.explode(zipped).alias("z")).select(
+        F.col("z.q").alias("q"), F.col("z.lag_seconds").cast("double").alias("lag_seconds")
+    )
