@@ -29,7 +29,7 @@ def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return ("float", round(value, 6))
+        return ("float", float(f"{value:.9g}"))
     if isinstance(value, list):
         return tuple(normalize(v) for v in value)
     return value

@@ -118,16 +118,18 @@ def lag_cutoff(lags: DataFrame, bucket: int = 9, buckets: int = 10) -> DataFrame
     return ranked.agg(F.max(F.when(hit, F.col("days_till_lead"))).alias("days_90_percent_leads_closed"))
 
 
-def lag_percentiles_by(lags: DataFrame, by: str, fractions: dict[str, float]) -> DataFrame:
+def lag_percentiles_by(lags: DataFrame, by: str, fractions: dict[str, tuple[int, int]]) -> DataFrame:
     """Exact nearest-rank percentiles of ``lag_seconds`` per group.
 
-    For each fraction f the value is the one at sorted position ceil(f * n),
-    the smallest whose cumulative share reaches f (no interpolation).
+    Each fraction is given as (numerator, denominator); the value is the one
+    at sorted position ceil(numerator * n / denominator), computed in integer
+    arithmetic: the smallest value whose cumulative share reaches it.
     """
     ranked = global_positions(lags, ["lag_seconds", "visitor_id"], by=[by])
     aggs = [F.max("_n").alias("won_leads")]
-    for name, f in fractions.items():
-        aggs.append(F.max(F.when(F.col("_pos") == F.ceil(F.col("_n") * F.lit(f)), F.col("lag_seconds"))).alias(name))
+    for name, (num, den) in fractions.items():
+        target = F.floor((F.col("_n") * num + (den - 1)) / den)
+        aggs.append(F.max(F.when(F.col("_pos") == target, F.col("lag_seconds"))).alias(name))
     return ranked.groupBy(by).agg(*aggs)
 
 

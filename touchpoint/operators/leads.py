@@ -9,6 +9,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchpoint.functions.columns import WON_STATUS, is_paid
 from touchpoint.operators.quality import distinct_leads
@@ -29,7 +30,7 @@ def format_revenue(leads: DataFrame, won_status: int = WON_STATUS) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(text: pd.Series) -> pd.Series:
     return text.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 

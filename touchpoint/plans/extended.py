@@ -246,7 +246,7 @@ def lead_lag_percentiles_by_source(spark: SparkSession, folder: str) -> DataFram
         "visitor_id", "utm_source",
         F.floor(lag_micros("visit_date", "created_at") / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"),
     )
-    out = lag.lag_percentiles_by(lags, "utm_source", {"p50_seconds": 0.5, "p90_seconds": 0.9})
+    out = lag.lag_percentiles_by(lags, "utm_source", {"p50_seconds": (1, 2), "p90_seconds": (9, 10)})
     return out.select("utm_source", "won_leads", F.col("p50_seconds").cast("bigint"), F.col("p90_seconds").cast("bigint"))
 
 

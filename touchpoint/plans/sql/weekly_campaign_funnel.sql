@@ -1,0 +1,34 @@
+-- The funnel per Monday-started week.
+WITH attributed AS (
+  WITH paid AS (
+    SELECT * FROM sessions WHERE medium IS NOT NULL AND medium <> 'organic'
+  ), pairs AS (
+    SELECT s.visitor_id, s.visit_date, s.source, s.medium, s.campaign,
+           l.lead_id, l.created_at, l.amount, l.closing_reason, l.status_id
+    FROM paid s
+    LEFT JOIN leads l
+      ON s.visitor_id = l.visitor_id AND CAST(l.created_at AS DATE) >= CAST(s.visit_date AS DATE)
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+      PARTITION BY visitor_id
+      ORDER BY visit_date DESC, source ASC NULLS LAST, medium ASC NULLS LAST, campaign ASC NULLS LAST,
+               created_at ASC NULLS LAST, lead_id ASC NULLS LAST, amount ASC NULLS LAST,
+               closing_reason ASC NULLS LAST, status_id ASC NULLS LAST) AS rn
+    FROM pairs
+  )
+  SELECT visitor_id, visit_date, source AS utm_source, medium AS utm_medium, campaign AS utm_campaign,
+         lead_id, created_at, amount, closing_reason, status_id
+  FROM ranked WHERE rn = 1
+), funnel AS (
+  SELECT CAST(visit_date AS DATE) AS visit_date, utm_source, utm_medium, utm_campaign,
+         count(visitor_id) AS visitors_count,
+         count(lead_id) FILTER (WHERE visit_date <= created_at) AS leads_count,
+         count(closing_reason) FILTER (WHERE status_id = 142) AS purchases_count,
+         CAST(sum(amount) AS BIGINT) AS revenue
+  FROM attributed
+  GROUP BY 1, 2, 3, 4
+)
+SELECT CAST(date_trunc('week', visit_date) AS DATE) AS week_start, utm_source, utm_medium, utm_campaign,
+       CAST(sum(visitors_count) AS BIGINT) AS visitors_count, CAST(sum(leads_count) AS BIGINT) AS leads_count,
+       CAST(sum(purchases_count) AS BIGINT) AS purchases_count, CAST(sum(revenue) AS BIGINT) AS revenue
+FROM funnel GROUP BY 1, 2, 3, 4
