@@ -1,19 +1,24 @@
-"""Batch jobs that write the marts as tables.
+"""Batch jobs that write tables.
 
-Each job reads its inputs with declared schemas, builds the mart, publishes it
-as a new table version (a rerun replaces, never appends, and a stopped run
+Each job reads its inputs with declared schemas, builds its result, publishes
+it as a new table version (a rerun replaces and never appends; a stopped run
 leaves the previous version in place), and returns the table as written.
-Tables are written under ``root`` (by default the cluster's warehouse).
+Tables are written under ``root`` (the cluster's warehouse by default).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchpoint.operators import attribution as attr
 from touchpoint.operators import funnel as fun
+from touchpoint.operators import lag, metrics, quality, spend
 from touchpoint.plans import core
-from touchpoint.sources.tables import output_root, publish_table
+from touchpoint.sources.csv import read_csv, write_csv
+from touchpoint.sources.readers import read_ad_feeds, read_inputs, read_leads
+from touchpoint.sources.schemas import MART_SCHEMA
+from touchpoint.sources.tables import new_version_path, output_root, publish_table
 
 
 def write_visitor_mart(spark: SparkSession, folder: str, root: str, name: str = "last_paid_click_mart") -> DataFrame:
@@ -42,3 +47,109 @@ def last_paid_click_mart(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_spend_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The campaign mart job, writing into the warehouse."""
     return write_campaign_mart(spark, folder, output_root(spark))
+
+
+def export_mart_csv(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Write the visitor mart as CSV into a new folder and read it back."""
+    mart = attr.visitor_mart(core.paid_click_attribution(spark, folder))
+    path = new_version_path(root, "last_paid_click_mart_csv")
+    write_csv(mart, path)
+    return read_csv(spark, path, MART_SCHEMA)
+
+
+def mart_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV export job, writing into the warehouse folder."""
+    return export_mart_csv(spark, folder, output_root(spark))
+
+
+def quarantine_leads(spark: SparkSession, folder: str, root: str,
+                     clean_name: str = "clean_leads", bad_name: str = "quarantined_leads") -> DataFrame:
+    """Write clean and quarantined lead rows to their own tables; return the quarantined."""
+    clean, bad = quality.split_leads(read_leads(spark, folder))
+    publish_table(clean, clean_name, root)
+    publish_table(bad, bad_name, root)
+    return spark.read.table(bad_name)
+
+
+def lead_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return quarantine_leads(spark, folder, output_root(spark))
+
+
+def ingest_leads(spark: SparkSession, folder: str, root: str, name: str = "crm_leads") -> DataFrame:
+    """Write one row per lead_id, dropping repeated export lines."""
+    unique = quality.distinct_leads(read_leads(spark, folder)).select(
+        "lead_id", "visitor_id", "amount", "created_at", "closing_reason", "learning_format", "status_id"
+    )
+    publish_table(unique, name, root)
+    return spark.read.table(name)
+
+
+def lead_ingest_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_leads(spark, folder, output_root(spark))
+
+
+def ingest_spend(spark: SparkSession, folder: str, root: str, name: str = "ad_spend") -> DataFrame:
+    """Write both spend feeds as one table with the feed of origin."""
+    publish_table(spend.tagged_feeds(read_ad_feeds(spark, folder)), name, root)
+    return spark.read.table(name)
+
+
+def spend_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_spend(spark, folder, output_root(spark))
+
+
+REPORTS = (
+    "last_paid_click_mart",
+    "campaign_spend_mart",
+    "top_campaign_days",
+    "source_conversion_report",
+    "source_unit_economics",
+    "won_lead_lag_p90",
+)
+
+
+def run_reports(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Build every mart and dashboard table in one run; return rows written per output.
+
+    The visitor mart is written first and the funnel is computed from the
+    written table, so the attribution runs once for all reports. Each output
+    is switched atomically, so a stopped or repeated run never leaves a
+    partial or doubled table.
+    """
+    inputs = read_inputs(spark, folder)
+    paths = {}
+    paths["last_paid_click_mart"] = publish_table(
+        attr.visitor_mart(attr.last_paid_click(inputs.sessions, inputs.leads)), "last_paid_click_mart", root
+    )
+    attributed = spark.read.parquet(paths["last_paid_click_mart"])
+    funnel = fun.daily_funnel(attributed)
+    spend_rows = fun.daily_ad_spend(inputs.feeds)
+    mart = fun.attach_spend(funnel, spend_rows, "left")
+    paths["campaign_spend_mart"] = publish_table(mart.orderBy(*fun.campaign_mart_order()), "campaign_spend_mart", root)
+    written_mart = spark.read.parquet(paths["campaign_spend_mart"])
+    paths["top_campaign_days"] = publish_table(fun.top_campaigns(written_mart, 15), "top_campaign_days", root)
+    rates = metrics.conversion_rates(funnel, by=["utm_source"]).select(
+        F.col("utm_source").alias("source"), "visitors_count", "leads_count",
+        "conversion_from_click_to_lead", "conversion_from_lead_to_payment",
+    )
+    paths["source_conversion_report"] = publish_table(rates, "source_conversion_report", root)
+    econ = metrics.unit_economics(fun.attach_spend(funnel, spend_rows, "inner"), by=["utm_source"]).select(
+        "utm_source", "cpu", "cpl", "cppu", "roi"
+    )
+    paths["source_unit_economics"] = publish_table(econ, "source_unit_economics", root)
+    lags = lag.lead_lag(attr.last_any_click(inputs.sessions, inputs.leads))
+    paths["won_lead_lag_p90"] = publish_table(lag.lag_cutoff(lags), "won_lead_lag_p90", root)
+    counts = [
+        spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("report"), "row_count"
+        )
+        for name in REPORTS
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def attribution_reports_run(spark: SparkSession, folder: str) -> DataFrame:
+    return run_reports(spark, folder, output_root(spark))
