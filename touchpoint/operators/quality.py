@@ -88,7 +88,7 @@ def quarantine_reason() -> F.Column:
         F.when(F.col("visitor_id").isNull(), F.lit("no_visitor"))
         .when(F.col("amount").isNull(), F.lit("no_amount"))
         .when(
-            F.col("lead_id").isNull() | ~F.col("lead_id").rlike("^[0-9]+$"),
+            F.col("lead_id").isNull() | ~F.col("lead_id").rlike(r"\A[0-9]+\z"),
             F.lit("bad_lead_id"),
         )
     )
