@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import data_folder
 from touchpoint.operators import attribution as attr
+from touchpoint.operators import funnel as fun
 from touchpoint.plans import core, jobs
 from touchpoint.plans.incremental import merge_visitor_batch, refresh_daily_funnel
 from touchpoint.plans.reference import reference_sql
@@ -101,3 +102,27 @@ def test_visitor_merge_is_idempotent_and_exact(spark, scratch):
     expected = attr.last_paid_click(sessions, leads).collect()
     assert sorted(map(tuple, once), key=repr) == sorted(map(tuple, expected), key=repr)
     assert sorted(map(tuple, twice), key=repr) == sorted(map(tuple, expected), key=repr)
+
+
+def test_partition_refresh_keeps_untouched_days(spark, scratch):
+    folder = data_folder("sf0.001")
+    sessions, leads = read_sessions(spark, folder), read_leads(spark, folder)
+    name, root = "funnel_refresh_small", os.path.join(scratch, "jobs-refresh-small")
+    refresh_daily_funnel(spark, sessions, leads, name, root)
+    # One made-up paid visit moves a single visitor to a new, later day.
+    mover = attr.last_paid_click(sessions, leads).orderBy("visitor_id").limit(1)
+    extra = mover.select(
+        "visitor_id",
+        F.lit("2025-05-20 10:00:00").cast("timestamp_ntz").alias("visit_date"),
+        F.lit("https://example.test/").alias("landing_page"),
+        F.lit("test-source").alias("source"),
+        F.lit("cpc").alias("medium"),
+        F.lit("test-campaign").alias("campaign"),
+        F.lit(None).cast("string").alias("content"),
+    )
+    more = sessions.unionByName(extra)
+    changed = refresh_daily_funnel(spark, more, leads, name, root)
+    assert len(changed) == 2
+    want = fun.daily_funnel(attr.last_paid_click(more, leads))
+    got = spark.read.table(name).select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

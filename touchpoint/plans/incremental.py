@@ -46,7 +46,13 @@ def refresh_daily_funnel(spark: SparkSession, sessions: DataFrame, leads: DataFr
     rewrite = fresh.filter(F.col("visit_date").isin(days))
     present = {r["visit_date"] for r in rewrite.select("visit_date").distinct().collect()}
     if present:
-        rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
+        # insertInto follows the session setting, so switch it for this write only.
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            rewrite.write.mode("overwrite").insertInto(name)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     empty_view = f"_{name}_no_rows"
     fresh.limit(0).select(*FUNNEL_VALUE_COLUMNS).createOrReplaceTempView(empty_view)
     for day in sorted(set(days) - present):
