@@ -29,6 +29,8 @@ def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
+        if abs(value) < 1000:
+            return ("float", round(value, 6) + 0.0)
         return ("float", float(f"{value:.9g}"))
     if isinstance(value, list):
         return tuple(normalize(v) for v in value)

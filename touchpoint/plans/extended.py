@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchpoint.functions.columns import exact_ratio, lag_micros
 from touchpoint.operators import attribution as attr
 from touchpoint.operators import funnel as fun
-from touchpoint.operators import lag, leads as lead_ops, metrics, paths, quality, spend, touches, traffic
+from touchpoint.operators import lag, leads as lead_ops, metrics, models, paths, quality, spend, touches, traffic
 from touchpoint.plans import core
 from touchpoint.sources.readers import read_ad_feeds, read_inputs, read_leads, read_sessions
 from touchpoint.sources.schemas import REQUIRED_COLUMNS
@@ -312,3 +312,30 @@ def shapley_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Shapley credit of conversions per source over source coalitions."""
     return paths.shapley_split(_paths(spark, folder))
 
+
+
+# Fitted and learned reports ---------------------------------------------------
+
+def lead_win_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of a successful sale for every lead, learned from won and lost leads."""
+    return models.win_propensity(read_leads(spark, folder), read_sessions(spark, folder))
+
+
+def spend_response_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign, the log-log least-squares line of leads on daily spend."""
+    return models.response_curve(core.funded_campaign_mart(spark, folder))
+
+
+def campaign_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign segments by spend, revenue, ROI and conversion (k-means, k = 4)."""
+    return models.campaign_segments(campaign_unit_economics(spark, folder), campaign_conversion(spark, folder))
+
+
+def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributed revenue per source forecast for the 14 days after the data ends."""
+    return models.revenue_forecast(core.daily_funnel(spark, folder))
+
+
+def lead_dedup_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lead with the lead it duplicates (same visitor, one burst of requests)."""
+    return models.merge_duplicate_leads(read_leads(spark, folder))

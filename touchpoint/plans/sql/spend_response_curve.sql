@@ -1,0 +1,53 @@
+-- Least-squares fit of ln(1 + leads) on ln(spend) per campaign over funded days.
+WITH attributed AS (
+  WITH paid AS (
+    SELECT * FROM sessions WHERE medium IS NOT NULL AND medium <> 'organic'
+  ), pairs AS (
+    SELECT s.visitor_id, s.visit_date, s.source, s.medium, s.campaign,
+           l.lead_id, l.created_at, l.amount, l.closing_reason, l.status_id
+    FROM paid s
+    LEFT JOIN leads l
+      ON s.visitor_id = l.visitor_id AND CAST(l.created_at AS DATE) >= CAST(s.visit_date AS DATE)
+  ), ranked AS (
+    SELECT *, row_number() OVER (
+      PARTITION BY visitor_id
+      ORDER BY visit_date DESC, source ASC NULLS LAST, medium ASC NULLS LAST, campaign ASC NULLS LAST,
+               created_at ASC NULLS LAST, lead_id ASC NULLS LAST, amount ASC NULLS LAST,
+               closing_reason ASC NULLS LAST, status_id ASC NULLS LAST) AS rn
+    FROM pairs
+  )
+  SELECT visitor_id, visit_date, source AS utm_source, medium AS utm_medium, campaign AS utm_campaign,
+         lead_id, created_at, amount, closing_reason, status_id
+  FROM ranked WHERE rn = 1
+), funnel AS (
+  SELECT CAST(visit_date AS DATE) AS visit_date, utm_source, utm_medium, utm_campaign,
+         count(visitor_id) AS visitors_count,
+         count(lead_id) FILTER (WHERE visit_date <= created_at) AS leads_count,
+         count(closing_reason) FILTER (WHERE status_id = 142) AS purchases_count,
+         CAST(sum(amount) AS BIGINT) AS revenue
+  FROM attributed
+  GROUP BY 1, 2, 3, 4
+), ya AS (
+  SELECT CAST(campaign_date AS DATE) AS campaign_date, utm_source, utm_medium, utm_campaign,
+         CAST(sum(daily_spent) AS BIGINT) AS total_cost
+  FROM ya_ads GROUP BY 1, 2, 3, 4
+), vk AS (
+  SELECT CAST(campaign_date AS DATE) AS campaign_date, utm_source, utm_medium, utm_campaign,
+         CAST(sum(daily_spent) AS BIGINT) AS total_cost
+  FROM vk_ads GROUP BY 1, 2, 3, 4
+), spend AS (
+  SELECT * FROM ya UNION SELECT * FROM vk
+), funded AS (
+  SELECT f.visit_date, f.utm_source, f.utm_medium, f.utm_campaign, f.visitors_count, s.total_cost,
+         f.leads_count, f.purchases_count, f.revenue
+  FROM funnel f
+  JOIN spend s
+    ON f.visit_date = s.campaign_date AND f.utm_source = s.utm_source
+   AND f.utm_medium = s.utm_medium AND f.utm_campaign = s.utm_campaign
+), points AS (
+  SELECT utm_source, utm_medium, utm_campaign, ln(CAST(total_cost AS DOUBLE)) AS x, ln(1 + CAST(leads_count AS DOUBLE)) AS y
+  FROM funded WHERE total_cost > 0
+)
+SELECT utm_source, utm_medium, utm_campaign, count(*) AS n, regr_slope(y, x) AS slope,
+       regr_intercept(y, x) AS intercept, CASE WHEN var_pop(y) = 0 THEN 1.0 ELSE regr_r2(y, x) END AS r2
+FROM points GROUP BY 1, 2, 3 HAVING count(*) >= 3 AND var_pop(x) > 0
