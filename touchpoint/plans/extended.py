@@ -290,7 +290,7 @@ def attribution_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 # Channel paths ----------------------------------------------------------------
 
 def _paths(spark: SparkSession, folder: str) -> DataFrame:
-    return paths.visitor_paths(read_sessions(spark, folder), read_leads(spark, folder))
+    return paths.path_runs(read_sessions(spark, folder), read_leads(spark, folder))
 
 
 def channel_path_counts(spark: SparkSession, folder: str) -> DataFrame:
