@@ -46,14 +46,16 @@ def null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
 
 
 def duplicate_rows_per_day(sessions: DataFrame) -> DataFrame:
-    """Total, distinct and repeated visit rows per calendar day."""
-    distinct = sessions.distinct().groupBy(F.to_date("visit_date").alias("visit_day")).agg(
-        F.count(F.lit(1)).alias("distinct_rows")
-    )
-    total = sessions.groupBy(F.to_date("visit_date").alias("visit_day")).agg(F.count(F.lit(1)).alias("total_rows"))
-    return total.join(distinct, "visit_day").select(
-        "visit_day", "total_rows", "distinct_rows", (F.col("total_rows") - F.col("distinct_rows")).alias("repeated_rows")
-    )
+    """Total, distinct and repeated visit rows per calendar day.
+
+    One pass: rows are counted per full row (a partial-aggregating hash
+    aggregate keyed by every column), then summed per day.
+    """
+    per_row = sessions.groupBy(*sessions.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return per_row.groupBy(F.to_date("visit_date").alias("visit_day")).agg(
+        F.sum("_copies").alias("total_rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+    ).withColumn("repeated_rows", F.col("total_rows") - F.col("distinct_rows"))
 
 
 def bot_visitors(sessions: DataFrame, max_daily_visits: int = 50) -> DataFrame:
@@ -120,20 +122,18 @@ def orphan_leads(leads: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def _tags(df: DataFrame, columns: tuple[str, str, str]) -> DataFrame:
+    """The three UTM tags of each row as (field, raw) rows, from one scan."""
+    fields = ("source", "medium", "campaign")
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(c).alias("raw")) for f, c in zip(fields, columns)])
+    return df.select(F.inline(pairs))
+
+
 def tag_variants(sessions: DataFrame, feeds: list[DataFrame]) -> DataFrame:
     """UTM tags written several ways across visits and spend feeds."""
-    parts = [
-        sessions.select(F.lit(field).alias("field"), F.col(column).alias("raw"))
-        for field, column in (("source", "source"), ("medium", "medium"), ("campaign", "campaign"))
-    ]
+    tags = _tags(sessions, ("source", "medium", "campaign"))
     for feed in feeds:
-        parts += [
-            feed.select(F.lit(field).alias("field"), F.col(column).alias("raw"))
-            for field, column in (("source", "utm_source"), ("medium", "utm_medium"), ("campaign", "utm_campaign"))
-        ]
-    tags = parts[0]
-    for p in parts[1:]:
-        tags = tags.unionByName(p)
+        tags = tags.unionByName(_tags(feed, ("utm_source", "utm_medium", "utm_campaign")))
     # Count rows per raw spelling first: partial aggregation keeps this cheap.
     per_spelling = tags.filter(F.col("raw").isNotNull()).groupBy("field", "raw").agg(F.count(F.lit(1)).alias("rows"))
     canonical = F.lower(F.regexp_replace("raw", r"(?U)^\s+|\s+$", ""))

@@ -120,3 +120,8 @@ def won_lead_lag_p90(spark: SparkSession, folder: str) -> DataFrame:
 def paid_lead_lag_p90(spark: SparkSession, folder: str) -> DataFrame:
     """The same 90% lag figure measured from the last paid click."""
     return lag.lag_cutoff(lag.lead_lag(_last_paid(spark, folder)), bucket=9, buckets=10)
+
+
+def visitor_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The last-paid-click visitors in report order (largest deal first), not written."""
+    return attr.visitor_mart(_last_paid(spark, folder))
