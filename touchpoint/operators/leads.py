@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchpoint.functions.columns import WON_STATUS, is_paid
+from touchpoint.operators import asof
 from touchpoint.operators.quality import distinct_leads
 
 
@@ -94,67 +95,26 @@ def lost_won_leads(leads: DataFrame, sessions: DataFrame, attributed: DataFrame,
 def visits_before(leads: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per lead: distinct prior visits, paid ones, first visit and hours since.
 
-    Running sums split by day: inside each (visitor, day) visits and leads are
-    ordered by time and each lead sums the visits before it; a per-visitor
-    table of days (bounded by the calendar) adds the totals of earlier days.
-    No visit x lead pairs are formed.
+    Running sums per visitor split by day (``running_totals``): no visit x lead
+    pairs are formed and a very active cookie is spread over its days.
     """
     unique = distinct_leads(leads)
-    keyed = unique.filter(F.col("visitor_id").isNotNull()).select(
-        "lead_id", "visitor_id", "created_at", F.to_date("created_at").alias("_day")
-    )
-    instants = (
-        sessions.distinct()
-        .join(keyed.select("visitor_id"), "visitor_id", "left_semi")
-        .groupBy("visitor_id", "visit_date")
-        .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(is_paid("medium"), 1)).alias("_paid"))
-        .withColumn("_day", F.to_date("visit_date"))
-    )
-    events = instants.select(
-        "visitor_id", "_day", F.col("visit_date").alias("_t"), F.lit(0).alias("_kind"), "_n", "_paid",
-        F.lit(None).cast("string").alias("lead_id"),
-    ).unionByName(
-        keyed.select(
-            "visitor_id", "_day", F.col("created_at").alias("_t"), F.lit(1).alias("_kind"),
-            F.lit(0).cast("bigint").alias("_n"), F.lit(0).cast("bigint").alias("_paid"), "lead_id",
-        )
-    )
-    in_day = Window.partitionBy("visitor_id", "_day").orderBy("_t", "_kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = events.select(
-        "visitor_id", "_day", "_kind", "lead_id",
-        F.sum("_n").over(in_day).alias("_day_n"),
-        F.sum("_paid").over(in_day).alias("_day_paid"),
-        F.min(F.when(F.col("_kind") == 0, F.col("_t"))).over(in_day).alias("_day_first"),
-    ).filter(F.col("_kind") == 1)
-    per_day = instants.groupBy("visitor_id", "_day").agg(
-        F.sum("_n").alias("_n"), F.sum("_paid").alias("_paid"), F.min("visit_date").alias("_first")
-    )
-    days = (
-        keyed.select("visitor_id", "_day").distinct()
-        .join(per_day, ["visitor_id", "_day"], "full")
-    )
-    earlier = Window.partitionBy("visitor_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    before = days.select(
-        "visitor_id", "_day",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_prev_n"),
-        F.coalesce(F.sum("_paid").over(earlier), F.lit(0)).alias("_prev_paid"),
-        F.min("_first").over(earlier).alias("_prev_first"),
-    )
-    counted = running.join(before, ["visitor_id", "_day"]).select(
-        "lead_id",
-        (F.col("_prev_n") + F.col("_day_n")).alias("_visits"),
-        (F.col("_prev_paid") + F.col("_day_paid")).alias("_paid_visits"),
-        F.least("_prev_first", "_day_first").alias("first_visit"),
-    )
-    per_lead = keyed.join(counted, "lead_id", "left")
-    hours = F.timestamp_diff("MICROSECOND", F.col("first_visit"), F.col("created_at")) / F.lit(3_600_000_000.0)
+    keyed = unique.filter(F.col("visitor_id").isNotNull()).select("lead_id", "visitor_id", "created_at")
+    visits = sessions.distinct().join(keyed.select("visitor_id"), "visitor_id", "left_semi")
+    instants = visits.groupBy("visitor_id", F.col("visit_date").alias("_pt")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(is_paid("medium"), 1)).alias("_paid")
+    )
+    asks = keyed.select("visitor_id", "lead_id", F.col("created_at").alias("_qt"))
+    counted = asof.running_totals(instants, asks, "visitor_id", ["_n", "_paid"], carry=["lead_id"])
+    first = visits.groupBy("visitor_id").agg(F.min("visit_date").alias("_first"))
+    per_lead = keyed.join(counted, "lead_id", "left").join(first, "visitor_id", "left")
+    first_visit = F.when(F.col("_first") <= F.col("created_at"), F.col("_first"))
+    hours = F.timestamp_diff("MICROSECOND", first_visit, F.col("created_at")) / F.lit(3_600_000_000.0)
     return per_lead.select(
         "lead_id",
         "visitor_id",
-        F.coalesce("_visits", F.lit(0)).cast("bigint").alias("visits"),
-        F.coalesce("_paid_visits", F.lit(0)).cast("bigint").alias("paid_visits"),
-        "first_visit",
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("visits"),
+        F.coalesce("_paid", F.lit(0)).cast("bigint").alias("paid_visits"),
+        first_visit.alias("first_visit"),
         hours.cast("double").alias("hours_since_first_visit"),
     )
