@@ -115,3 +115,16 @@ def test_unit_economics_can_fail_on_zero(spark):
     assert metrics.unit_economics(funded).collect()[0]["cpu"] is None
     with pytest.raises(Exception):
         metrics.unit_economics(funded, on_zero="error").collect()
+
+
+def test_lag_is_wall_clock_in_any_session_zone(spark):
+    from touchpoint.functions.columns import lag_micros
+
+    # The session zone skips 02:00-03:00 on 2023-03-12 and repeats 01:00-02:00 on 2023-11-05.
+    pairs = spark.createDataFrame(
+        [("2023-03-12 02:30:00", "2023-03-12 03:30:00"), ("2023-03-12 01:00:00", "2023-03-12 04:00:00.25"),
+         ("2023-11-05 00:30:00", "2023-11-05 02:30:00"), ("1969-12-31 23:59:59.5", "1970-01-01 00:00:00")],
+        "start string, end string",
+    ).select(F.col("start").cast("timestamp_ntz").alias("s"), F.col("end").cast("timestamp_ntz").alias("e"))
+    got = [r[0] for r in pairs.select(lag_micros("s", "e")).collect()]
+    assert got == [3_600_000_000, 10_800_250_000, 7_200_000_000, 500_000]

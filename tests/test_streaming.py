@@ -85,3 +85,47 @@ def test_streams_survive_restart_and_late_files(spark, scratch, arrival):
 
     totals = live.streaming_spend_totals(spark, inbox, root, name="spend_log_test")
     assert_same_rows(totals.collect(), duck_rows(folder, reference_sql("streaming_spend_totals"))[1])
+
+
+def test_compaction_during_the_stream(spark, scratch, arrival):
+    folder, inbox, land = arrival
+    root = os.path.join(scratch, "live-compact-root")
+    # Every file is its own batch and the winners are compacted every two.
+    final = live.incremental_attribution(
+        spark, inbox, root, target="live_mart_compacted", max_files_per_trigger=1, compact_every=2
+    )
+    assert_same_rows(final.collect(), duck_rows(folder, reference_sql("paid_click_attribution"))[1])
+    base = live.WinnerLog(spark, root, "live_mart_compacted")
+    again = base.compact()
+    assert again.count() == final.count()
+
+
+def test_state_store_rank_matches_batch_order(spark):
+    # Made-up visits: ties at one instant, nulls in every ordering column and
+    # sub-second times around a daylight-saving change of the session zone.
+    rows = [
+        ("a", "2023-03-12 02:30:00", "vk", "cpc", "x"),
+        ("a", "2023-03-12 03:30:00", "vk", "cpc", "x"),
+        ("b", "2023-06-01 10:00:00.000001", "b", "cpc", None),
+        ("b", "2023-06-01 10:00:00.000001", "a", "cpc", "z"),
+        ("b", "2023-06-01 10:00:00", "a", "cpc", "a"),
+        ("c", "2023-06-01 10:00:00", None, "cpc", "a"),
+        ("c", "2023-06-01 10:00:00", "a", "cpc", None),
+        ("c", "2023-06-01 10:00:00", "a", "cpc", "b"),
+        ("d", "2023-06-01 10:00:00", "a", "organic", "a"),
+        ("d", "2023-05-01 10:00:00", "a", None, "a"),
+        ("d", "1969-12-31 23:59:59.5", "a", "cpm", "a"),
+        ("e", None, "a", "cpc", "a"),
+        ("e", "2023-01-01 00:00:00", "a", "cpc", "a"),
+        ("f", "2023-11-05 01:30:00", "a", "cpc", "a"),
+        ("f", "2023-11-05 01:29:59", "b", "cpc", "a"),
+    ]
+    visits = spark.createDataFrame(
+        rows, "visitor_id string, visit_date string, source string, medium string, campaign string"
+    ).withColumn("visit_date", F.col("visit_date").cast("timestamp_ntz"))
+    from touchpoint.operators import attribution as attr
+
+    for paid_only in (True, False):
+        expected = attr.credited_visits(visits, paid_only=paid_only).collect()
+        got = live.best_visit_updates(visits, paid_only).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(map(tuple, expected), key=str)

@@ -41,11 +41,24 @@ def exact_ratio(numerator: Column, denominator: Column, factor: int = 1) -> Colu
     return F.round(quotient, 2).cast(RATIO_TYPE)
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock (NTZ) time.
+
+    Built from the date and time-of-day fields, so no session time zone is
+    involved: a time inside a daylight-saving gap keeps its own value.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return (
+        F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400_000_000)
+        + F.hour(t).cast("long") * F.lit(3_600_000_000)
+        + F.minute(t).cast("long") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    )
+
+
 def lag_micros(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from ``start`` to ``end`` (negative when end is earlier)."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e)
+    """Wall-clock microseconds from ``start`` to ``end`` (negative when end is earlier)."""
+    return wall_clock_micros(end) - wall_clock_micros(start)
 
 
 def clean_tag(col: Column | str) -> Column:

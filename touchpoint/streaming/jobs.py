@@ -9,10 +9,13 @@ same version or is skipped, so no row is lost or doubled.
 No watermark is used: visits may arrive days late and must still count, so
 state that must stay exact is kept in tables rather than dropped.
 
-* Attribution state: the winning paid (or any) visit per visitor. Each batch
-  merges its best visit per visitor into the state (a top-1 over state and
-  batch, which is idempotent) and republishes the visitor mart, the daily
-  funnel, or the lag figure from it with the leads as they stand.
+* Attribution state: the winning paid (or any) visit per visitor, kept by a
+  streaming aggregation in the state store (RocksDB unless the cluster picks
+  another). Each batch emits only the visitors it changed and records them
+  in a change log partitioned by batch id; the log is compacted into a base
+  table every few batches and at the end of a run, and the visitor mart, the
+  daily funnel or the lag figure is published from it with the leads as they
+  stand. Work per batch follows the visitors touched, not all visitors.
 * Append logs: per-batch partial aggregates written to a folder named by the
   batch id; the report aggregates the partials when it is read.
 """
@@ -21,10 +24,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from touchpoint.functions.columns import is_paid, wall_clock_micros
 from touchpoint.operators import attribution as attr
 from touchpoint.operators import funnel as fun
 from touchpoint.operators import lag
@@ -41,6 +48,15 @@ from touchpoint.sources.tables import (
 )
 
 VISIT_STATE_COLUMNS = ["visitor_id", "visit_date", "source", "medium", "campaign"]
+WINNER_SCHEMA = StructType(
+    [
+        StructField("visitor_id", StringType()),
+        StructField("visit_date", TimestampNTZType()),
+        StructField("source", StringType()),
+        StructField("medium", StringType()),
+        StructField("campaign", StringType()),
+    ]
+)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None,
@@ -52,10 +68,12 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
     return reader.parquet(folder)
 
 
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+               output_mode: str = "append") -> None:
     """Process everything available now, resuming from ``checkpoint``."""
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -67,85 +85,198 @@ def _versioned(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/batch-{batch_id:012d}"
 
 
-def merge_visit_state(spark: SparkSession, batch: DataFrame, batch_id: int, state: str, root: str,
-                      paid_only: bool) -> bool:
-    """Fold a batch's best visit per visitor into table ``state``.
+# State kept per visitor can reach billions of keys: unless the cluster has
+# chosen a state store, keep it in RocksDB on local disk (not the JVM heap)
+# and checkpoint only the keys each batch changed.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def use_scalable_state_store(spark: SparkSession) -> None:
+    """Pick the RocksDB state store where the session names none."""
+    for key, value in STATE_STORE_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+def visit_rank() -> Column:
+    """A struct whose minimum is the winning visit of ``attr.visit_order(True)``.
+
+    Latest time first (as negated wall-clock microseconds), then source,
+    medium and campaign ascending with nulls last; the visit time rides
+    along as the last field.
+    """
+    micros = wall_clock_micros("visit_date")
+    return F.struct(
+        F.col("visit_date").isNull().alias("time_null"),
+        (-micros).alias("neg_time"),
+        F.col("source").isNull().alias("source_null"),
+        F.col("source").alias("source"),
+        F.col("medium").isNull().alias("medium_null"),
+        F.col("medium").alias("medium"),
+        F.col("campaign").isNull().alias("campaign_null"),
+        F.col("campaign").alias("campaign"),
+        F.col("visit_date").alias("visit_date"),
+    )
+
+
+def best_visit_updates(visits: DataFrame, paid_only: bool) -> DataFrame:
+    """Streaming top-1 visit per visitor, kept in the state store.
+
+    Run in update mode, each micro-batch emits only the visitors whose visits
+    arrived in it, each with its best visit over everything received so far
+    (a late visit that loses changes nothing; one that wins replaces it).
+    The aggregation combines partially before its shuffle, so a hot cookie
+    sends one row per map partition.
+    """
+    rows = visits.select(*VISIT_STATE_COLUMNS)
+    if paid_only:
+        rows = rows.filter(is_paid("medium"))
+    best = rows.groupBy("visitor_id").agg(F.min(visit_rank()).alias("best"))
+    return best.select(
+        "visitor_id",
+        F.col("best.visit_date").alias("visit_date"),
+        F.col("best.source").alias("source"),
+        F.col("best.medium").alias("medium"),
+        F.col("best.campaign").alias("campaign"),
+    )
+
 
-    Returns False when this batch was already applied (a replay).
+class WinnerLog:
+    """Each visitor's winning visit as a base table plus per-batch changes.
+
+    Every micro-batch writes only its changed winners, to the partition
+    ``batch_id=<id>`` of a change folder (overwritten on replay, so a batch
+    applied twice leaves one copy). ``compact`` folds the changes after the
+    base into a new base version, whose folder name records the last batch it
+    holds; the work per batch is bounded by the visitors it touched, and the
+    full rewrite happens once per ``compact_every`` batches and at the end of
+    a run.
     """
-    path = _versioned(root, state, batch_id)
-    current = table_location(spark, state)
-    if current is not None and current.rstrip("/").endswith(path.rsplit("/", 1)[-1]):
-        return False
-    best = attr.credited_visits(batch, paid_only=paid_only).select(*VISIT_STATE_COLUMNS)
-    if current is not None:
-        best = best.unionByName(spark.read.table(state).select(*VISIT_STATE_COLUMNS))
-    merged = first_per_group(best, ["visitor_id"], attr.visit_order(True))
-    merged.write.mode("overwrite").parquet(path)
-    point_table_at(spark, state, path)
-    return True
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark = spark
+        self.root = root
+        self.table = f"{name}_winners"
+        self.changes = f"{root}/{name}_winner_changes"
+
+    def record(self, updates: DataFrame, batch_id: int) -> None:
+        updates.select(*VISIT_STATE_COLUMNS).write.mode("overwrite").parquet(f"{self.changes}/batch_id={batch_id}")
+
+    def _base(self) -> tuple[DataFrame, int]:
+        location = table_location(self.spark, self.table)
+        if location is None:
+            return self.spark.createDataFrame([], WINNER_SCHEMA), -1
+        upto = int(location.rstrip("/").rsplit("/", 1)[-1].split("-")[1])
+        return self.spark.read.table(self.table).select(*VISIT_STATE_COLUMNS), upto
+
+    def _changes_after(self, upto: int) -> DataFrame | None:
+        try:
+            changes = (
+                self.spark.read.schema(StructType([*WINNER_SCHEMA.fields, StructField("batch_id", LongType())]))
+                .option("basePath", self.changes)
+                .parquet(self.changes)
+            )
+        except AnalysisException:
+            return None
+        return changes.filter(F.col("batch_id") > upto)
+
+    def compact(self) -> DataFrame:
+        """Fold outstanding changes into the base and return all winners."""
+        base, upto = self._base()
+        changes = self._changes_after(upto)
+        if changes is None:
+            return base
+        # One figure from the (small) change folder, not from the winners.
+        latest = changes.agg(F.max("batch_id")).first()[0]
+        if latest is None:
+            return base
+        merged = first_per_group(
+            base.unionByName(changes.select(*VISIT_STATE_COLUMNS)), ["visitor_id"], attr.visit_order(True)
+        )
+        path = f"{self.root}/{self.table}/upto-{latest:012d}-{uuid.uuid4().hex}"
+        merged.write.parquet(path)
+        point_table_at(self.spark, self.table, path)
+        return self.spark.read.table(self.table)
+
+
+def _run_winner_stream(spark: SparkSession, folder: str, root: str, name: str, paid_only: bool,
+                       max_files_per_trigger: int | None, compact_every: int,
+                       publish: Callable[[DataFrame], None] | None) -> DataFrame:
+    """Stream the visits into a winner log, publishing from it as it compacts."""
+    use_scalable_state_store(spark)
+    log = WinnerLog(spark, root, name)
+
+    def handle(updates: DataFrame, batch_id: int) -> None:
+        log.record(updates, batch_id)
+        if publish is not None and (batch_id + 1) % compact_every == 0:
+            publish(log.compact())
+
+    visits = stream_table(spark, folder, "sessions", max_files_per_trigger=max_files_per_trigger)
+    run_to_end(best_visit_updates(visits, paid_only), handle, f"{checkpoint_root(spark)}/{name}_best_visits",
+               output_mode="update")
+    winners = log.compact()
+    if publish is not None:
+        publish(winners)
+    return winners
 
 
 def incremental_attribution(spark: SparkSession, folder: str, root: str, target: str = "visitor_mart_live",
-                            paid_only: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                            paid_only: bool = True, max_files_per_trigger: int | None = None,
+                            compact_every: int = 10) -> DataFrame:
     """Keep the last-click visitor table current from the visit stream.
 
-    Leads are read as they stand at each update; the target table is replaced
-    atomically after every batch and always equals the attribution over the
-    visits processed so far.
+    Each visitor's winning visit lives in the streaming state store; each
+    batch records the visitors it changed. Every ``compact_every`` batches,
+    and when the available input is done, the winners are compacted and the
+    target table is replaced atomically by the attribution over the visits
+    processed so far, with the leads as they stand then.
     """
-    state = f"{target}_visits"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_visit_state(spark, batch, batch_id, state, root, paid_only)
-        winners = spark.read.table(state)
+    def publish(winners: DataFrame) -> None:
         publish_table(attr.attach_lead(winners, read_leads(spark, folder)), target, root)
 
-    run_to_end(stream_table(spark, folder, "sessions", max_files_per_trigger=max_files_per_trigger), handle,
-               f"{checkpoint_root(spark)}/{target}")
+    _run_winner_stream(spark, folder, root, target, paid_only, max_files_per_trigger, compact_every, publish)
     if not table_exists(spark, target):
         return spark.createDataFrame([], MART_SCHEMA)
     return spark.read.table(target)
 
 
 def streaming_funnel(spark: SparkSession, folder: str, root: str, target: str = "daily_funnel_live",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the daily campaign funnel current from the visit stream."""
-    state = f"{target}_visits"
+                     max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
+    """Keep the daily campaign funnel current from the visit stream.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_visit_state(spark, batch, batch_id, state, root, True)
-        mart = attr.attach_lead(spark.read.table(state), read_leads(spark, folder))
-        publish_table(fun.daily_funnel(mart), target, root)
+    A visitor whose winning visit moves to a later day leaves the old day's
+    counts, because the funnel is rebuilt from the compacted winners.
+    """
 
-    run_to_end(stream_table(spark, folder, "sessions", max_files_per_trigger=max_files_per_trigger), handle,
-               f"{checkpoint_root(spark)}/{target}")
+    def publish(winners: DataFrame) -> None:
+        publish_table(fun.daily_funnel(attr.attach_lead(winners, read_leads(spark, folder))), target, root)
+
+    _run_winner_stream(spark, folder, root, target, True, max_files_per_trigger, compact_every, publish)
     return spark.read.table(target)
 
 
 def streaming_lag_p90(spark: SparkSession, folder: str, root: str, target: str = "won_lead_lag_p90_live",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
     """Keep the 90% won-lead lag current while visits and leads arrive.
 
-    Visits update the any-visit state; leads are appended to a lead log by
-    batch id; after each batch the figure is recomputed from both.
+    Visits update the any-visit winner log; leads are appended to a lead log
+    by batch id; after both streams the figure is recomputed from the two.
     """
-    state = f"{target}_visits"
     lead_log = f"{target}_leads"
 
-    def handle_visits(batch: DataFrame, batch_id: int) -> None:
-        merge_visit_state(spark, batch, batch_id, state, root, False)
-
     def handle_leads(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_versioned(root, lead_log, batch_id))
 
-    base = checkpoint_root(spark)
-    run_to_end(stream_table(spark, folder, "sessions", max_files_per_trigger=max_files_per_trigger), handle_visits,
-               f"{base}/{target}_visits")
+    winners = _run_winner_stream(spark, folder, root, target, False, max_files_per_trigger, compact_every, None)
     run_to_end(stream_table(spark, folder, "leads", max_files_per_trigger=max_files_per_trigger), handle_leads,
-               f"{base}/{target}_leads")
+               f"{checkpoint_root(spark)}/{target}_leads")
     leads = spark.read.schema(TABLE_SCHEMAS["leads"]).parquet(f"{root}/{lead_log}/batch-*")
-    figure = lag.lag_cutoff(lag.lead_lag(attr.attach_lead(spark.read.table(state), leads)))
+    figure = lag.lag_cutoff(lag.lead_lag(attr.attach_lead(winners, leads)))
     publish_table(figure, target, root)
     return spark.read.table(target)
 
