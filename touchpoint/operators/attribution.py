@@ -9,9 +9,9 @@ without such a lead keeps null lead columns even if older leads exist.
 Plan: the winning visit is picked *before* any join (top-1 per visitor,
 partial before the shuffle), so the leads join sees one row per visitor
 instead of visits x leads pairs, and the hot crawler cookie never reaches it
-as more than one row. The join is an equi join on ``visitor_id`` with the
-day test as a residual condition, and the lead pick reuses the join's
-partitioning.
+as more than one row. The leads are cut the same way to one row per visitor
+and lead day. The join is an equi join on ``visitor_id`` with the day test
+as a residual condition, and the lead pick reuses the join's partitioning.
 """
 
 from __future__ import annotations
@@ -70,20 +70,31 @@ def credited_visits(
     return first_per_group(visits, ["visitor_id"], visit_order(latest))
 
 
-def attach_lead(winners: DataFrame, leads: DataFrame) -> DataFrame:
-    """Attach each winner's earliest lead created on or after the visit's day."""
-    lead_cols = leads.select(
-        F.col("visitor_id").alias("_lead_visitor"),
-        "lead_id",
-        "created_at",
-        "amount",
-        "closing_reason",
-        "status_id",
+def first_lead_per_day(leads: DataFrame) -> DataFrame:
+    """Each visitor's first lead (in ``lead_order``) per lead day.
+
+    Which lead a visit gets depends only on the lead's day, so the first lead
+    of each day is all the join needs. A ``min`` over an ordering struct is
+    combined on each map partition before its shuffle: copies of a lead row,
+    and a visitor holding a large share of all leads, reach the join as at
+    most one row per day.
+    """
+    rank = F.struct(
+        *[item for c in LEAD_ORDER_COLUMNS for item in (F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c))]
     )
-    cond = (F.col("visitor_id") == F.col("_lead_visitor")) & (
-        F.to_date("created_at") >= F.to_date("visit_date")
+    firsts = (
+        leads.filter(F.col("visitor_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy(F.col("visitor_id").alias("_lead_visitor"), F.to_date("created_at").alias("_lead_day"))
+        .agg(F.min(rank).alias("_lead"))
     )
-    joined = winners.join(lead_cols, cond, "left").drop("_lead_visitor")
+    return firsts.select("_lead_visitor", "_lead_day", *[F.col(f"_lead.{c}").alias(c) for c in LEAD_ORDER_COLUMNS])
+
+
+def attach_lead(winners: DataFrame, leads: DataFrame) -> DataFrame:
+    """Attach each winner's earliest lead created on or after the visit's day."""
+    lead_cols = first_lead_per_day(leads)
+    cond = (F.col("visitor_id") == F.col("_lead_visitor")) & (F.col("_lead_day") >= F.to_date("visit_date"))
+    joined = winners.join(lead_cols, cond, "left").drop("_lead_visitor", "_lead_day")
     picked = first_per_group(joined, ["visitor_id"], lead_order())
     return picked.select(
         "visitor_id",
