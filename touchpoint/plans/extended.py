@@ -290,7 +290,10 @@ def attribution_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 # Channel paths ----------------------------------------------------------------
 
 def _paths(spark: SparkSession, folder: str) -> DataFrame:
-    return paths.path_runs(read_sessions(spark, folder), read_leads(spark, folder))
+    # The runs feed both the path hashes and the path strings (and the chain's
+    # pairs): written once to the checkpoint folder instead of being rebuilt
+    # through their windows for every consumer.
+    return paths.path_runs(read_sessions(spark, folder), read_leads(spark, folder)).checkpoint(eager=True)
 
 
 def channel_path_counts(spark: SparkSession, folder: str) -> DataFrame:
