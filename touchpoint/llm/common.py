@@ -38,3 +38,8 @@ def limit_batches(spark: SparkSession, rows: int = ROWS_PER_BATCH) -> None:
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(key)) <= rows:
         spark.conf.set(key, str(rows))
+
+
+def unused_prefix(df: DataFrame) -> str:
+    """A prefix that no column of ``df`` begins with, for columns beside its own."""
+    return "_" * (1 + max((len(c) - len(c.lstrip("_")) for c in df.columns), default=0))

@@ -179,11 +179,13 @@ def _part(of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The predicted language of every document.
+def learn_from_tables(spark: SparkSession, folder: str) -> ContextTrees | None:
+    """Trees from the documents that are not held out (``crc32(doc_id) mod 3`` is 1)."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return learn(docs.where(_part(3) != 1), "text", "lang", F.xxhash64("doc_id"))
 
-    Documents whose ``crc32(doc_id) mod 3`` is 1 are held out of learning.
-    """
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    trees = learn(docs.where(_part(3) != 1), "text", "lang", F.xxhash64("doc_id"))
-    return identify(docs.select("doc_id", "text"), trees).select("doc_id", (_part(3) == 1).alias("held_out"), "lang_pred", "score")
+    return identify(docs.select("doc_id", "text"), learn_from_tables(spark, folder)).select("doc_id", (_part(3) == 1).alias("held_out"), "lang_pred", "score")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpoint.llm.common import limit_batches, stored
+from touchpoint.llm.common import limit_batches, stored, unused_prefix
 from touchpoint.llm.components import components
 from touchpoint.llm.textbytes import Words, flat, mixed, slices
 
@@ -169,6 +169,18 @@ def near_duplicates(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
     )
 
 
+def distinct_documents(docs: DataFrame, row_id: str = "doc_id", text: str = "text", percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates; rows without words all stay."""
+    own = unused_prefix(docs)
+    # Ids may repeat with other texts, so a row is known by both.
+    key, words, kept, single = f"{own}key", f"{own}words", f"{own}kept", f"{own}single"
+    keyed = docs.withColumn(key, F.xxhash64(F.col(f"`{row_id}`"), F.col(f"`{text}`")))
+    found = near_duplicates(keyed.select(key, F.col(f"`{text}`").alias("text")), key, percent=percent)
+    groups = found.where("kept").select(key, (F.col("n_shingles") > 0).alias(words)).distinct()
+    rows = keyed.join(groups, key).withColumn(single, F.when(F.col(words), 0).otherwise(F.monotonically_increasing_id()))
+    return rows.dropDuplicates([key, single]).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, from a similarity of 0.85."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), percent=85)

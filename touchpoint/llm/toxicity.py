@@ -190,14 +190,14 @@ def _index(postings, people, share: float, sizes: dict[int, int]) -> Index:
     )
 
 
-def score(docs: DataFrame, index: Index | float, text: str = "text") -> DataFrame:
+def score(docs: DataFrame, index: Index | float, text: str = "text", prefix: str = "") -> DataFrame:
     """``docs`` with ``score`` (0 to 1), ``evidence_id`` (nearest example) and ``evidence_cosine``."""
     limit_batches(docs.sparkSession)
-    made = ["score", "evidence_id", "evidence_cosine"]
+    made = [prefix + c for c in ("score", "evidence_id", "evidence_cosine")]
     kept = [c for c in docs.columns if c not in made]
     docs = docs.select(*[F.col(f"`{c}`") for c in kept])
     if not isinstance(index, Index):
-        return docs.withColumns({"score": F.lit(float(index)), "evidence_id": F.lit(None).cast("long"), "evidence_cosine": F.lit(None).cast("double")})
+        return docs.withColumns(dict(zip(made, (F.lit(float(index)), F.lit(None).cast("long"), F.lit(None).cast("double")))))
     schema = StructType([*docs.schema, StructField(made[0], DoubleType()), StructField(made[1], LongType()), StructField(made[2], DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
