@@ -9,8 +9,9 @@ however far other lines have shifted it. Chunks that repeat are compared byte
 by byte; then all but the first occurrence are removed, wherever neighbouring
 ones add up to a passage. Single short lines, such as a licence line, stay.
 
-Texts are shuffled only to compare and to cut them; all else works on hashes.
-Frequent lines and chunks are counted before they are shuffled.
+Texts are shuffled once, to meet the places that repeat; all else works on
+hashes. Counts are stored before they are joined, so that Spark can split the
+rows of a very frequent line or chunk over several tasks.
 
 Defined cases: equal texts count as one text and get equal results, since
 whole copies are for a comparison of documents to judge; a null text stays
@@ -44,7 +45,7 @@ def _chunks(texts: DataFrame) -> DataFrame:
     # Copies of a text are one entry from here on.
     entries = stored(distinct.groupBy("key").agg(F.min("id").alias("id"), F.any_value("total").alias("total"), F.any_value("lines").alias("lines")), "lines")
     lines = entries.select("key", "id", "total", F.posexplode("lines").alias("place", "line")).select("key", "id", "total", "place", "line.*")
-    repeated = lines.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = stored(lines.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "repeated-lines")
     order = Window.partitionBy("key").orderBy("place")
     before = lambda c: F.lag(c).over(order)
     border = (
@@ -55,7 +56,7 @@ def _chunks(texts: DataFrame) -> DataFrame:
     )
     numbered = lines.join(repeated, "hash").withColumn("border", border.cast("int")).withColumn("chunk", F.sum("border").over(order))
     content = F.transform(F.array_sort(F.collect_list(F.struct("place", "hash"))), lambda x: x["hash"])
-    return numbered.groupBy("key", "chunk").agg(
+    chunks = numbered.groupBy("key", "chunk").agg(
         F.any_value("id").alias("id"),
         F.any_value("total").alias("total"),
         F.min("place").alias("first"),
@@ -63,12 +64,13 @@ def _chunks(texts: DataFrame) -> DataFrame:
         F.sum("chars").alias("chars"),
         F.xxhash64(content).alias("content"),
     )
+    return stored(chunks, "chunks")
 
 
 def _repetitions(chunks: DataFrame, copy_share: float | None) -> DataFrame:
     """The chunks that repeat an earlier one and belong to a passage."""
     place = F.struct(F.col("id").isNull().alias("without_id"), "id", "key", "first", "total")
-    origin = chunks.groupBy("content").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    origin = stored(chunks.groupBy("content").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n"), "origins")
     later = chunks.join(origin, "content").where("key <> origin.key or first <> origin.first")
     if copy_share is not None:
         shared = F.sum("chars").over(Window.partitionBy("key", "origin.key")) / F.greatest("total", "origin.total")
@@ -80,19 +82,26 @@ def _repetitions(chunks: DataFrame, copy_share: float | None) -> DataFrame:
     return passages.withColumn("size", size).where(F.col("size") >= PASSAGE_CHARS).select("key", "first", "last", "content", "origin")
 
 
-def _compared(repetitions: DataFrame, texts: DataFrame) -> DataFrame:
-    """The repetitions whose content holds the same bytes at all its places."""
-    origins = repetitions.select(F.col("origin.key").alias("key"), F.col("origin.first").alias("first"), (F.col("origin.first") + F.col("last") - F.col("first")).alias("last"), "content")
-    places = repetitions.select("key", "first", "last", "content").union(origins.distinct())
-    wanted = places.groupBy("key").agg(F.collect_list(F.struct("content", "first", "last")).alias("places"))
-    held = texts.join(wanted, "key").select(F.explode(_with_lines("text", "places", _cut_out)).alias("piece")).select("piece.*")
-    same = held.groupBy("content").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high")).where("low = high").select("content")
-    return repetitions.join(same, "content", "left_semi")
+def _places(repetitions: DataFrame) -> DataFrame:
+    """For every text concerned, the chunks in it that repeat others or are repeated."""
+    last = F.col("origin.first") + F.col("last") - F.col("first")
+    origins = repetitions.select(F.col("origin.key").alias("key"), F.col("origin.first").alias("first"), last.alias("last"), "content", F.lit(False).alias("again"))
+    places = repetitions.select("key", "first", "last", "content", F.lit(True).alias("again")).union(origins.distinct())
+    return places.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "last", "content", "again"))).alias("places"))
 
 
-def _with_lines(text: str, places: str, work) -> Column:
+def _differing(found: DataFrame, text: str, places: str) -> list[int]:
+    """Hashes that stand for different bytes at different places.
+
+    With 64 bits these are a few in a million million chunks, so they fit the driver.
+    """
+    pieces = found.where(F.col(places).isNotNull()).select(F.explode(_with_lines(text, F.col(places), _cut_out)).alias("piece")).select("piece.*")
+    return [row[0] for row in pieces.groupBy("content").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high")).where("low <> high").select("content").collect()]
+
+
+def _with_lines(text: str, places: Column, work) -> Column:
     """``work(lines, places)`` with the text split once, not once for each place."""
-    return F.transform(F.array(F.struct(F.split(text, NEWLINE).alias("lines"), F.col(places).alias("places"))), lambda x: work(x["lines"], x["places"]))[0]
+    return F.transform(F.array(F.struct(F.split(text, NEWLINE).alias("lines"), places.alias("places"))), lambda x: work(x["lines"], x["places"]))[0]
 
 
 def _cut_out(lines: Column, places: Column) -> Column:
@@ -117,13 +126,14 @@ def remove_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str
     """
     own = unused_prefix(docs)
     source = docs.select(F.col(f"`{row_id}`").alias("id"), F.col(f"`{text}`").alias("text")).withColumn("key", _key(F.col("text")))
-    repetitions = stored(_repetitions(_chunks(source), copy_share), "repetitions")
-    gone = _compared(repetitions, source).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("places"))
-    gone = gone.select(F.col("key").alias(f"{own}key"), F.col("places").alias(f"{own}places"))
-    found = docs.withColumn(f"{own}key", _key(F.col(f"`{text}`"))).join(gone, f"{own}key", "left")
-    places = F.col(f"{own}places")
-    cut = found.withColumn(f"{own}text", F.when(places.isNull(), F.col(f"`{text}`")).otherwise(_with_lines(f"`{text}`", f"{own}places", _left_over)))
-    count = F.coalesce(F.aggregate(places, F.lit(0), lambda n, p: n + p["last"] - p["first"] + 1), F.lit(0))
+    key, places = f"{own}key", f"{own}places"
+    concerned = _places(stored(_repetitions(_chunks(source), copy_share), "repetitions")).toDF(key, places)
+    # Texts move once, to meet their places.
+    found = stored(docs.withColumn(key, _key(F.col(f"`{text}`"))).join(concerned, key, "left").drop(key), "texts-with-places")
+    differing = _differing(found, f"`{text}`", places)
+    gone = F.filter(places, lambda p: p["again"] & ~p["content"].isin(differing)) if differing else F.filter(places, lambda p: p["again"])
+    count = F.coalesce(F.aggregate(gone, F.lit(0), lambda n, p: n + p["last"] - p["first"] + 1), F.lit(0))
+    cut = found.withColumn(f"{own}text", F.when(count == 0, F.col(f"`{text}`")).otherwise(_with_lines(f"`{text}`", gone, _left_over)))
     columns = [F.col(f"{own}text").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != removed]
     return cut.select(*columns, *([count.cast("long").alias(removed)] if removed else []))
 
