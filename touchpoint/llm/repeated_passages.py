@@ -127,7 +127,7 @@ def remove_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str
     own = unused_prefix(docs)
     source = docs.select(F.col(f"`{row_id}`").alias("id"), F.col(f"`{text}`").alias("text")).withColumn("key", _key(F.col("text")))
     key, places = f"{own}key", f"{own}places"
-    concerned = _places(stored(_repetitions(_chunks(source), copy_share), "repetitions")).toDF(key, places)
+    concerned = stored(_places(stored(_repetitions(_chunks(source), copy_share), "repetitions")), "places").toDF(key, places)
     # Texts move once, to meet their places.
     found = stored(docs.withColumn(key, _key(F.col(f"`{text}`"))).join(concerned, key, "left").drop(key), "texts-with-places")
     differing = _differing(found, f"`{text}`", places)
