@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 ROWS_PER_BATCH = 1000
 
@@ -43,3 +44,15 @@ def limit_batches(spark: SparkSession, rows: int = ROWS_PER_BATCH) -> None:
 def unused_prefix(df: DataFrame) -> str:
     """A prefix that no column of ``df`` begins with, for columns beside its own."""
     return "_" * (1 + max((len(c) - len(c.lstrip("_")) for c in df.columns), default=0))
+
+
+def sample_per_group(rows: DataFrame, group: str, pick: str, most: int) -> DataFrame:
+    """At most ``most`` rows of each group, those with the smallest ``pick``.
+
+    Of all rows only group and pick are shuffled; whole rows follow once they
+    are few. ``group`` must have few values, as there are of languages or labels.
+    """
+    place = F.row_number().over(Window.partitionBy(group).orderBy(pick))
+    cuts = rows.select(group, pick).withColumn("_place", place).where(F.col("_place") <= most).groupBy(group).agg(F.max(pick).alias("_cut"))
+    near = rows.join(F.broadcast(cuts), group).where(F.col(pick) <= F.col("_cut")).drop("_cut")
+    return near.withColumn("_place", place).where(F.col("_place") <= most).drop("_place")

@@ -22,11 +22,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from touchpoint.llm.common import limit_batches
+from touchpoint.llm.common import limit_batches, sample_per_group
 from touchpoint.llm.textbytes import flat, slices
 
 UNDETERMINED = "und"
@@ -93,14 +93,8 @@ def _byte_runs(batches):
 def learn(labelled: DataFrame, text: str, language: str, order_by: Column, sample_rows: int = SAMPLE_ROWS, min_context: int = MIN_CONTEXT) -> ContextTrees | None:
     """Trees from at most ``sample_rows`` whole texts per language; None if there is no text."""
     limit_batches(labelled.sparkSession)
-    first = Window.partitionBy("language").orderBy("pick")
-    sample = (
-        labelled.select(F.col(language).alias("language"), F.col(text).alias("text"), order_by.alias("pick"))
-        .where("language is not null and length(text) > 0")
-        .withColumn("place", F.row_number().over(first))
-        .where(F.col("place") <= sample_rows)
-        .select("language", "text")
-    )
+    texts = labelled.select(F.col(language).alias("language"), F.col(text).alias("text"), order_by.alias("pick")).where("language is not null and text <> ''")
+    sample = sample_per_group(texts, "language", "pick", sample_rows).select("language", "text")
     runs = sample.mapInArrow(_byte_runs, "language string, run long, n long").groupBy("language", "run").agg(F.sum("n").alias("n")).toPandas()
     if runs.empty:
         return None

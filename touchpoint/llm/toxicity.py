@@ -23,11 +23,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from touchpoint.llm.common import limit_batches, stored
+from touchpoint.llm.common import limit_batches, sample_per_group, stored
 from touchpoint.llm.textbytes import Words, flat, slices
 
 #: Labelled texts per class in the index, chosen by a hash of their id.
@@ -125,8 +125,7 @@ def learn(labelled: DataFrame, row_id: str = "doc_id", text: str = "text", label
     limit_batches(labelled.sparkSession)
     labelled = labelled.where(F.col(label).isin(0, 1)).select(F.col(row_id).cast("long").alias("id"), F.col(label).cast("int").alias("toxic"), F.col(text).alias("text"))
     share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id")
-    sample = stored(labelled.withColumn("place", F.row_number().over(order)).where(F.col("place") <= EXAMPLES).drop("place"), "examples")
+    sample = stored(sample_per_group(labelled.withColumn("pick", F.xxhash64("id")), "toxic", "pick", EXAMPLES).select("id", "toxic", "text"), "examples")
     sizes = dict(sample.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return share
