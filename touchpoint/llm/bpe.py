@@ -29,13 +29,15 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+from operator import itemgetter
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from touchpoint.llm.common import limit_batches
+from touchpoint.llm.common import broadcast_source, limit_batches, once_per_worker
 
 #: Remembered words per worker process.
 MEMORY_WORDS = 600_000
@@ -186,21 +188,24 @@ class Encoder:
         return ids[::-1]
 
     def _word(self, word: str) -> tuple[int, ...]:
+        if word in self.special:
+            return (self.special[word],)
         lowered = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
         return tuple(i for piece in self._pieces(lowered) for i in self._piece[piece])
 
-    def runs(self, text: str | None) -> Iterator[tuple[int, ...]]:
-        """Ids of a text, one run for each stretch without white space or special tokens."""
+    def runs(self, text: str | None, of: Memory | None = None) -> Iterator:
+        """Ids of a text (or what ``of`` holds), one run for each stretch without white space or special tokens."""
         if not text:
             return
+        word = (self.word if of is None else of).__getitem__
         parts = self._special.split(text) if self._special and any(s in text for s in self.special) else [text]
         for part in parts:
             if part in self.special:
-                yield (self.special[part],)
+                yield word(part)
             elif _SPLIT_ALSO_AT.search(part):
-                yield from filter(None, map(self.word.__getitem__, filter(None, _SPACES.split(part))))
+                yield from filter(None, map(word, filter(None, _SPACES.split(part))))
             else:
-                yield from map(self.word.__getitem__, part.split())
+                yield from map(word, part.split())
 
 
 class Decoder:
@@ -230,31 +235,34 @@ class Decoder:
         yield state.decode(b"", True)
 
 
-def _digests(encoder: Encoder, ids_text: Memory, surface: Memory, text: str | None) -> tuple[int, str, str]:
-    """Number of tokens, digest of the ids and of the decoded text, a block of words at a time."""
-    count, ids, decoded, block = 0, hashlib.sha256(), hashlib.sha256(), []
+def _helpers(source: str) -> tuple[Encoder, Memory]:
+    """An encoder, and each word's number of ids, its ids as written and the text they decode to."""
+    encoder, decoder = Encoder(source), Decoder(source)
+
+    def describe(word: str) -> tuple[int, str, str]:
+        ids = encoder._word(word)
+        return len(ids), " ".join(map(str, ids)), "".join(decoder.stream(ids))
+
+    return encoder, Memory(describe)
 
-    def close() -> None:
-        nonlocal count
+
+def _digests(encoder: Encoder, words: Memory, text: str | None) -> tuple[int, str, str]:
+    """Number of tokens, digest of the ids and of the decoded text, a block of words at a time."""
+    count, ids, decoded = 0, hashlib.sha256(), hashlib.sha256()
+    runs = filter(itemgetter(0), encoder.runs(text, words))
+    while block := list(islice(runs, WORDS_AT_ONCE)):
         gap = " " if count else ""
-        count += sum(map(len, block))
-        ids.update((gap + " ".join(map(ids_text.__getitem__, block))).encode())
-        decoded.update((gap + " ".join(map(surface.__getitem__, block))).encode())
-        block.clear()
-
-    for run in encoder.runs(text):
-        block.append(run)
-        if len(block) >= WORDS_AT_ONCE:
-            close()
-    if block:
-        close()
+        sizes, written, surfaces = zip(*block)
+        count += sum(sizes)
+        ids.update((gap + " ".join(written)).encode())
+        decoded.update((gap + " ".join(surfaces)).encode())
     return count, ids.hexdigest(), decoded.hexdigest()
 
 
 def encode_and_decode(docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
     """``docs`` without its text, with the token count and digests of its ids and of the text decoded from them."""
     limit_batches(docs.sparkSession)
-    source = docs.sparkSession.sparkContext.broadcast(tokenizer_json(path))
+    source = broadcast_source(docs.sparkSession, tokenizer_json(path))
     kept = [f for f in docs.schema if f.name != text]
     made = ["n_tokens", "ids_sha256", "decoded_sha256"]
     kept = [f for f in kept if f.name not in made]
@@ -262,11 +270,9 @@ def encode_and_decode(docs: DataFrame, text: str = "text", path: str | None = No
     names = [f.name for f in kept]
 
     def digest(batches):
-        encoder, decoder = Encoder(source.value), Decoder(source.value)
-        ids_text = Memory(lambda run: " ".join(map(str, run)))
-        surface = Memory(lambda run: "".join(decoder.stream(run)))
+        encoder, words = once_per_worker(source, _helpers)
         for batch in batches:
-            found = [_digests(encoder, ids_text, surface, t.as_py()) for t in batch.column(names.index(text) if text in names else len(names))]
+            found = [_digests(encoder, words, t.as_py()) for t in batch.column(names.index(text) if text in names else len(names))]
             columns = [pa.array(c, kind) for c, kind in zip(zip(*found), (pa.int64(), pa.string(), pa.string()))] if found else [pa.array([], k) for k in (pa.int64(), pa.string(), pa.string())]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], *columns], names=[*names, *made])
 

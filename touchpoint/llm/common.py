@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,3 +59,16 @@ def sample_per_group(rows: DataFrame, group: str, pick: str, most: int) -> DataF
     cuts = rows.select(group, pick).withColumn("_place", place).where(F.col("_place") <= most).groupBy(group).agg(F.max(pick).alias("_cut"))
     near = rows.join(F.broadcast(cuts), group).where(F.col(pick) <= F.col("_cut")).drop("_cut")
     return near.withColumn("_place", place).where(F.col("_place") <= most).drop("_place")
+
+
+def broadcast_source(spark: SparkSession, source: str) -> Broadcast:
+    """A text that tasks build a helper from; see ``once_per_worker``."""
+    return spark.sparkContext.broadcast({"source": source})
+
+
+def once_per_worker(shared: Broadcast, make: Callable[[str], Any]) -> Any:
+    """The helper built from the source, kept with the broadcast value for all tasks of a Python worker."""
+    held = shared.value
+    if "made" not in held:
+        held["made"] = make(held["source"])
+    return held["made"]

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchpoint.llm.bpe import tokenizer_json
-from touchpoint.llm.common import limit_batches, stored
+from touchpoint.llm.common import broadcast_source, limit_batches, once_per_worker, stored
 
 WINDOW_TOKENS = 2048
 OPEN_WINDOWS = 16
@@ -40,6 +41,10 @@ _ID_BYTES = 4
 _SPLIT_ALSO_AT = re.compile("[\x1c-\x1f]")
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds:
     """Ids of texts as little-endian bytes, by the tokenizers library, each distinct word encoded once."""
 
@@ -54,8 +59,7 @@ class WordIds:
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            ids = encoding.ids
-            yield b"".join([i.to_bytes(_ID_BYTES, "little") for i in ids])
+            yield pack_ids(encoding.ids)
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
@@ -162,11 +166,11 @@ def _rows(windows: list[tuple[int, Window, bool]]) -> pa.RecordBatch:
 def pack(docs: DataFrame, row_id: str = "doc_id", text: str = "text", path: str | None = None, size: int = WINDOW_TOKENS, open_windows: int = OPEN_WINDOWS) -> DataFrame:
     """One row per piece of a text: where its tokens lie in the text and in which sequence."""
     limit_batches(docs.sparkSession)
-    source = docs.sparkSession.sparkContext.broadcast(tokenizer_json(path))
+    source = broadcast_source(docs.sparkSession, tokenizer_json(path))
 
     def place(batches):
-        ids_of, packer = WordIds(source.value), Packer(size, open_windows)
-        end = END_TOKEN.to_bytes(_ID_BYTES, "little")
+        ids_of, packer = once_per_worker(source, WordIds), Packer(size, open_windows)
+        end = pack_ids([END_TOKEN])
         part, made = TaskContext.get().partitionId(), 0
         for batch in batches:
             full = []

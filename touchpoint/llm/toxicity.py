@@ -120,11 +120,15 @@ class Index:
         return float(min(1.0, score)), int(self.ids[examples[0]]), float(min(1.0, cosines[0]))
 
 
-def learn(labelled: DataFrame, row_id: str = "doc_id", text: str = "text", label: str = "toxic") -> Index | float:
-    """The index over a sample of labelled texts, or the share of toxic ones if a class is missing."""
+def learn(labelled: DataFrame, row_id: str = "doc_id", text: str = "text", label: str = "toxic", share: float | None = None) -> Index | float:
+    """The index over a sample of labelled texts, or the share of toxic ones if a class is missing.
+
+    ``share`` gives the share of toxic texts where ``labelled`` is a sample already.
+    """
     limit_batches(labelled.sparkSession)
     labelled = labelled.where(F.col(label).isin(0, 1)).select(F.col(row_id).cast("long").alias("id"), F.col(label).cast("int").alias("toxic"), F.col(text).alias("text"))
-    share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
+    if share is None:
+        share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
     sample = stored(sample_per_group(labelled.withColumn("pick", F.xxhash64("id")), "toxic", "pick", EXAMPLES).select("id", "toxic", "text"), "examples")
     sizes = dict(sample.groupBy("toxic").count().collect())
     if len(sizes) < 2:
@@ -225,8 +229,11 @@ def _held_out() -> Column:
 def learn_from_tables(spark: SparkSession, folder: str) -> Index | float:
     """The index over the labelled documents that are not held out (``crc32(doc_id) mod 5`` is 0)."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    return learn(docs.join(labels.where(~_held_out()), "doc_id"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic", F.xxhash64("doc_id").alias("pick"))
+    usable = stored(labels.where(~_held_out() & F.col("toxic").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
+    share = usable.agg(F.avg("toxic")).first()[0] or 0.0
+    chosen = sample_per_group(usable, "toxic", "pick", EXAMPLES).select("doc_id", "toxic")
+    return learn(docs.join(F.broadcast(chosen), "doc_id"), share=share)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
