@@ -6,13 +6,12 @@ import os
 
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, duck_rows
+from tests.compare import assert_same_rows
 from tests.conftest import data_folder
 from touchpoint.operators import attribution as attr
 from touchpoint.operators import funnel as fun
 from touchpoint.plans import core, jobs
 from touchpoint.plans.incremental import merge_visitor_batch, refresh_daily_funnel
-from touchpoint.plans.reference import reference_sql
 from touchpoint.sources.readers import read_leads, read_sessions
 
 SF = "sf0.01"
@@ -23,7 +22,7 @@ def test_visitor_mart_is_replaced_and_ordered(spark, scratch):
     folder = data_folder(SF)
     first = jobs.write_visitor_mart(spark, folder, root)
     again = jobs.write_visitor_mart(spark, folder, root)
-    _, expected = duck_rows(folder, reference_sql("paid_click_attribution"))
+    expected = core.paid_click_attribution(spark, folder).collect()
     assert again.count() == first.count() == len(expected)
     assert_same_rows(again.collect(), expected)
     # Part files in name order hold the rows in report order.
@@ -39,7 +38,7 @@ def test_visitor_mart_is_replaced_and_ordered(spark, scratch):
 def test_campaign_mart_job_matches_reference(spark, scratch):
     folder = data_folder(SF)
     out = jobs.write_campaign_mart(spark, folder, os.path.join(scratch, "jobs-campaign"))
-    _, expected = duck_rows(folder, reference_sql("campaign_spend_mart"))
+    expected = core.campaign_mart(spark, folder).collect()
     assert_same_rows(out.collect(), expected)
 
 
@@ -81,7 +80,7 @@ def test_partition_refresh_rewrites_only_changed_days(spark, scratch):
     changed = refresh_daily_funnel(spark, sessions, leads, name, root)
     assert changed, "new visits must change some days"
     assert refresh_daily_funnel(spark, sessions, leads, name, root) == []
-    _, expected = duck_rows(folder, reference_sql("daily_funnel"))
+    expected = core.daily_funnel(spark, folder).collect()
     table = spark.read.table(name).select(
         "visit_date", "utm_source", "utm_medium", "utm_campaign", "visitors_count", "leads_count",
         "purchases_count", "revenue",

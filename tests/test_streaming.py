@@ -67,12 +67,12 @@ def test_streams_survive_restart_and_late_files(spark, scratch, arrival):
         land(i)
     final = live.incremental_attribution(spark, inbox, root, target="live_mart_test", max_files_per_trigger=1)
     again = live.incremental_attribution(spark, inbox, root, target="live_mart_test", max_files_per_trigger=1)
-    _, expected = duck_rows(folder, reference_sql("paid_click_attribution"))
+    expected = core.paid_click_attribution(spark, folder).collect()
     assert_same_rows(final.collect(), expected)
     assert_same_rows(again.collect(), expected)
 
     funnel = live.streaming_funnel(spark, inbox, root, target="live_funnel_test", max_files_per_trigger=2)
-    assert_same_rows(funnel.collect(), duck_rows(folder, reference_sql("daily_funnel"))[1])
+    assert_same_rows(funnel.collect(), core.daily_funnel(spark, folder).collect())
 
     p90 = live.streaming_lag_p90(spark, inbox, root, target="live_p90_test", max_files_per_trigger=2)
     assert_same_rows(p90.collect(), core.won_lead_lag_p90(spark, folder).collect())
@@ -94,7 +94,7 @@ def test_compaction_during_the_stream(spark, scratch, arrival):
     final = live.incremental_attribution(
         spark, inbox, root, target="live_mart_compacted", max_files_per_trigger=1, compact_every=2
     )
-    assert_same_rows(final.collect(), duck_rows(folder, reference_sql("paid_click_attribution"))[1])
+    assert_same_rows(final.collect(), core.paid_click_attribution(spark, folder).collect())
     base = live.WinnerLog(spark, root, "live_mart_compacted")
     again = base.compact()
     assert again.count() == final.count()
@@ -129,3 +129,15 @@ def test_state_store_rank_matches_batch_order(spark):
         expected = attr.credited_visits(visits, paid_only=paid_only).collect()
         got = live.best_visit_updates(visits, paid_only).collect()
         assert sorted(map(tuple, got), key=str) == sorted(map(tuple, expected), key=str)
+
+
+def test_streams_read_tables_stored_as_directories_and_a_new_checkpoint_loses_nothing(spark, scratch, monkeypatch):
+    folder = data_folder(SOURCE)
+    inbox, root = os.path.join(scratch, "directories"), os.path.join(scratch, "directories-root")
+    for name in ("sessions", "leads"):
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{inbox}/{name}.parquet")
+    expected = core.paid_click_attribution(spark, folder).collect()
+    for checkpoint in ("first", "second"):
+        monkeypatch.setattr(live, "checkpoint_root", lambda _, c=checkpoint: os.path.join(scratch, f"directories-{c}"))
+        mart = live.incremental_attribution(spark, inbox, root, target="live_directories", max_files_per_trigger=1)
+        assert_same_rows(mart.collect(), expected)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchpoint.functions.columns import WON_STATUS, is_paid
+from touchpoint.functions.columns import WON_STATUS, is_paid, lag_micros
 from touchpoint.operators import asof
 from touchpoint.operators.quality import distinct_leads
 
@@ -109,7 +109,7 @@ def visits_before(leads: DataFrame, sessions: DataFrame) -> DataFrame:
     first = visits.groupBy("visitor_id").agg(F.min("visit_date").alias("_first"))
     per_lead = keyed.join(counted, "lead_id", "left").join(first, "visitor_id", "left")
     first_visit = F.when(F.col("_first") <= F.col("created_at"), F.col("_first"))
-    hours = F.timestamp_diff("MICROSECOND", first_visit, F.col("created_at")) / F.lit(3_600_000_000.0)
+    hours = lag_micros(first_visit, F.col("created_at")) / F.lit(3_600_000_000.0)
     return per_lead.select(
         "lead_id",
         "visitor_id",

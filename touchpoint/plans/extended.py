@@ -15,7 +15,7 @@ from touchpoint.operators import attribution as attr
 from touchpoint.operators import funnel as fun
 from touchpoint.operators import lag, leads as lead_ops, metrics, models, paths, quality, spend, touches, traffic
 from touchpoint.plans import core
-from touchpoint.sources.readers import read_ad_feeds, read_inputs, read_leads, read_sessions
+from touchpoint.sources.readers import read_ad_feeds, read_inputs, read_leads, read_sessions, table_path
 from touchpoint.sources.schemas import REQUIRED_COLUMNS
 
 
@@ -140,16 +140,11 @@ def spend_pacing(spark: SparkSession, folder: str) -> DataFrame:
 # Data quality -----------------------------------------------------------------
 
 def input_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Schema checks of the four inputs, then null counts per read column."""
-    inputs = read_inputs(spark, folder)
-    tables = [
-        ("sessions", inputs.sessions, REQUIRED_COLUMNS["sessions"]),
-        ("leads", inputs.leads, REQUIRED_COLUMNS["leads"]),
-        ("ya_ads", inputs.ya_ads, REQUIRED_COLUMNS["ads"]),
-        ("vk_ads", inputs.vk_ads, REQUIRED_COLUMNS["ads"]),
-    ]
+    """Schema checks of the four inputs as stored, then null counts per read column."""
+    tables = {name: REQUIRED_COLUMNS["ads" if name.endswith("_ads") else name] for name in ("sessions", "leads", "ya_ads", "vk_ads")}
     reports = []
-    for name, df, required in tables:
+    for name, required in tables.items():
+        df = spark.read.parquet(table_path(folder, name))  # a declared schema would hide what the files lack
         quality.check_columns(df, name, required)
         reports.append(quality.null_counts(df, name, list(required)))
     out = reports[0]

@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import uuid
+import zlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,11 +62,20 @@ WINNER_SCHEMA = StructType(
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of one input table's Parquet files in ``folder``."""
-    reader = spark.readStream.schema(schema or TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """A file stream of one input table in ``folder``: Parquet files, or directories of them, named after it."""
+    reader = spark.readStream.schema(schema or TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+
+
+def log_root(spark: SparkSession, root: str) -> str:
+    """The folder for what streams record by batch id, one for each checkpoint folder.
+
+    Batch ids count from zero under a new checkpoint, and all input is read
+    again, so its records must not meet those of an older one.
+    """
+    return f"{root}/log-{zlib.crc32(checkpoint_root(spark).encode()):08x}"
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -159,9 +169,9 @@ class WinnerLog:
 
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
-        self.root = root
-        self.table = f"{name}_winners"
-        self.changes = f"{root}/{name}_winner_changes"
+        self.root = log_root(spark, root)
+        self.table = f"{name}_winners_{self.root.rsplit('-', 1)[-1]}"
+        self.changes = f"{self.root}/{name}_winner_changes"
 
     def record(self, updates: DataFrame, batch_id: int) -> None:
         updates.select(*VISIT_STATE_COLUMNS).write.mode("overwrite").parquet(f"{self.changes}/batch_id={batch_id}")
@@ -267,15 +277,15 @@ def streaming_lag_p90(spark: SparkSession, folder: str, root: str, target: str =
     Visits update the any-visit winner log; leads are appended to a lead log
     by batch id; after both streams the figure is recomputed from the two.
     """
-    lead_log = f"{target}_leads"
+    logs, lead_log = log_root(spark, root), f"{target}_leads"
 
     def handle_leads(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_versioned(root, lead_log, batch_id))
+        batch.write.mode("overwrite").parquet(_versioned(logs, lead_log, batch_id))
 
     winners = _run_winner_stream(spark, folder, root, target, False, max_files_per_trigger, compact_every, None)
     run_to_end(stream_table(spark, folder, "leads", max_files_per_trigger=max_files_per_trigger), handle_leads,
                f"{checkpoint_root(spark)}/{target}_leads")
-    leads = spark.read.schema(TABLE_SCHEMAS["leads"]).parquet(f"{root}/{lead_log}/batch-*")
+    leads = spark.read.schema(TABLE_SCHEMAS["leads"]).parquet(f"{logs}/{lead_log}/batch-*")
     figure = lag.lag_cutoff(lag.lead_lag(attr.attach_lead(winners, leads)))
     publish_table(figure, target, root)
     return spark.read.table(target)
@@ -288,6 +298,7 @@ def streaming_hourly_visits(spark: SparkSession, folder: str, root: str, name: s
     Each batch appends (hour, source, medium, visitor) partial counts; the
     report sums them, so late rows count in their own hour.
     """
+    root = log_root(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy(
@@ -311,6 +322,7 @@ def streaming_sessionization(spark: SparkSession, folder: str, root: str, name:
     Each batch appends its distinct visit rows to a visit log; sessions are
     built from the log, so a late visit can still join or split a session.
     """
+    root = log_root(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.distinct().write.mode("overwrite").parquet(_versioned(root, name, batch_id))
@@ -324,7 +336,7 @@ def streaming_sessionization(spark: SparkSession, folder: str, root: str, name:
 def streaming_spend_totals(spark: SparkSession, folder: str, root: str, name: str = "spend_log",
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Spend totals, spend days and first and last day per UTM key from both feed streams."""
-    base = checkpoint_root(spark)
+    base, root = checkpoint_root(spark), log_root(spark, root)
     for feed in ("ya_ads", "vk_ads"):
         log = f"{name}_{feed}"
 
