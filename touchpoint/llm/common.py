@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable
 from typing import Any
 
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,12 +62,21 @@ def sample_per_group(rows: DataFrame, group: str, pick: str, most: int) -> DataF
     return near.withColumn("_place", place).where(F.col("_place") <= most).drop("_place")
 
 
-def broadcast_source(spark: SparkSession, source: str) -> Broadcast:
-    """A text that tasks build a helper from; see ``once_per_worker``."""
+def broadcast_source(spark: SparkSession, source: str | bytes) -> Broadcast:
+    """What tasks build a helper from; see ``once_per_worker``."""
     return spark.sparkContext.broadcast({"source": source})
 
 
-def once_per_worker(shared: Broadcast, make: Callable[[str], Any]) -> Any:
+def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
+    """A learned model, packed like the functions that use it, so that workers need not have this library installed."""
+    return broadcast_source(spark, cloudpickle.dumps(model))
+
+
+def model_of(shared: Broadcast) -> Any:
+    return once_per_worker(shared, pickle.loads)
+
+
+def once_per_worker(shared: Broadcast, make: Callable[[Any], Any]) -> Any:
     """The helper built from the source, kept with the broadcast value for all tasks of a Python worker."""
     held = shared.value
     if "made" not in held:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from touchpoint.llm.common import limit_batches, sample_per_group
+from touchpoint.llm.common import broadcast_model, limit_batches, model_of, sample_per_group
 from touchpoint.llm.textbytes import flat, slices
 
 UNDETERMINED = "und"
@@ -147,11 +147,11 @@ def identify(docs: DataFrame, trees: ContextTrees | None, text: str = "text", pr
     docs = docs.select(*[F.col(f"`{c}`") for c in kept])
     if trees is None:
         return docs.withColumns({name: F.lit(UNDETERMINED), score: F.lit(0.0)})
-    model = docs.sparkSession.sparkContext.broadcast(trees)
+    model = broadcast_model(docs.sparkSession, trees)
     schema = StructType([*docs.schema, StructField(name, StringType()), StructField(score, DoubleType())])
 
     def predict(batches):
-        trees = model.value
+        trees = model_of(model)
         names = np.array(trees.languages, object)
         for batch in batches:
             column = batch.column(kept.index(text))

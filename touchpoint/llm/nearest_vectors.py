@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchpoint.llm.common import limit_batches, stored
+from touchpoint.llm.common import broadcast_model, limit_batches, model_of, stored
 from touchpoint.llm.vectors import usable, usual_length
 
 NEIGHBOURS = 20
@@ -147,17 +147,17 @@ def nearest(vectors: DataFrame, is_query, row_id: str = "vec_id", column: str =
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     tree = Tree(sample, int(LEAF_ROWS * len(sample) / total))
     visits = calibrated_visits(tree, sample, neighbours, recall)
-    shared = spark.sparkContext.broadcast(tree)
+    shared = broadcast_model(spark, tree)
 
     def index(batches):
         for batch in batches:
             mask, matrix = usable(batch.column(2), length)
             kept = batch.filter(pa.array(mask))
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(shared.value.assign(matrix))], names=["id", "asks", "vector", "leaf"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(model_of(shared).assign(matrix))], names=["id", "asks", "vector", "leaf"])
 
     def ask(batches):
         for batch in batches:
-            leaves = [shared.value.visits(q, visits) for q in usable(batch.column(1), length)[1]]
+            leaves = [model_of(shared).visits(q, visits) for q in usable(batch.column(1), length)[1]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))], names=["id", "vector", "leaves"])
 
     indexed = stored(rows.mapInArrow(index, "id long, asks boolean, vector array<double>, leaf int"), "indexed")

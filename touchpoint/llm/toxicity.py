@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from touchpoint.llm.common import limit_batches, sample_per_group, stored
+from touchpoint.llm.common import broadcast_model, limit_batches, model_of, sample_per_group, stored
 from touchpoint.llm.textbytes import Words, flat, slices
 
 #: Labelled texts per class in the index, chosen by a hash of their id.
@@ -202,10 +202,10 @@ def score(docs: DataFrame, index: Index | float, text: str = "text", prefix: str
     if not isinstance(index, Index):
         return docs.withColumns(dict(zip(made, (F.lit(float(index)), F.lit(None).cast("long"), F.lit(None).cast("double")))))
     schema = StructType([*docs.schema, StructField(made[0], DoubleType()), StructField(made[1], LongType()), StructField(made[2], DoubleType())])
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = broadcast_model(docs.sparkSession, index)
 
     def rate(batches):
-        index = shared.value
+        index = model_of(shared)
         for batch in batches:
             found = [(index.share_without_terms, None, None)] * batch.num_rows
             data, offsets = flat(batch.column(kept.index(text)))
