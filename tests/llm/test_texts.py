@@ -46,6 +46,14 @@ def test_passages_of_earlier_texts_are_cut(spark):
     assert found[12]["text"] is None and found[13]["text"] == ""
 
 
+def test_passages_beside_others_as_frequent_are_cut(spark):
+    passages = [prose(i, 60) for i in range(24)]
+    docs = [(i, f"{prose(100 + i, 9)}\n{p}\n{prose(200 + i, 9)}") for i, p in enumerate(passages)]
+    docs += [(100 + i, f"{prose(300 + i, 9)}\n{passages[i]}\n{passages[i + 1]}") for i in range(0, 24, 2)]
+    found = {r["doc_id"]: r["text"] for r in repeated_passages.remove_repeated_passages(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert found == {i: t if i < 100 else prose(200 + i, 9) for i, t in docs}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     docs, sets = [], []
     for i in range(60):

@@ -3,8 +3,8 @@
 Only lines that occur more than once can belong to a repeated passage, so all
 others leave first. What remains of a text are runs of neighbouring lines. A
 run is cut into chunks where a rolling hash over neighbouring line hashes says
-so, and where lines of different frequency meet (the edge of a passage).
-Both depend on the lines alone, so a passage is cut alike wherever it stands,
+so, and between lines that do not stand together everywhere (the edge of a
+passage). So the lines of a chunk are the same wherever one of them stands,
 however far other lines have shifted it. Chunks that repeat are compared byte
 by byte; then all but the first occurrence are removed, wherever neighbouring
 ones add up to a passage. Single short lines, such as a licence line, stay.
@@ -44,17 +44,21 @@ def _chunks(texts: DataFrame) -> DataFrame:
     distinct = texts.where("text <> ''").select("key", "id", F.length("text").alias("total"), line.alias("lines"))
     # Copies of a text are one entry from here on.
     entries = stored(distinct.groupBy("key").agg(F.min("id").alias("id"), F.any_value("total").alias("total"), F.any_value("lines").alias("lines")), "lines")
-    lines = entries.select("key", "id", "total", F.posexplode("lines").alias("place", "line")).select("key", "id", "total", "place", "line.*")
-    repeated = stored(lines.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1"), "repeated-lines")
+    neighbour = lambda i: F.coalesce(F.get("lines", i)["hash"], F.lit(0))
+    beside = F.transform("lines", lambda x, i: F.struct(x["hash"].alias("hash"), x["chars"].alias("chars"), neighbour(i - 1).alias("above"), neighbour(i + 1).alias("below")))
+    lines = entries.select("key", "id", "total", F.posexplode(beside).alias("place", "line")).select("key", "id", "total", "place", "line.*")
+    always = lambda side: (F.min(side) == F.max(side)).alias(f"same_{side}")
+    repeated = stored(lines.groupBy("hash").agg(F.count("*").alias("n"), always("above"), always("below")).where("n > 1").drop("n"), "repeated-lines")
     order = Window.partitionBy("key").orderBy("place")
     before = lambda c: F.lag(c).over(order)
     border = (
         before("place").isNull()
         | (F.col("place") - before("place") > 1)
-        | (F.col("n") != before("n"))
+        | ~F.col("same_above")
+        | ~before("same_below")
         | (F.pmod(F.xxhash64(before("hash"), "hash"), F.lit(BORDER_RATE)) == 0)
     )
-    numbered = lines.join(repeated, "hash").withColumn("border", border.cast("int")).withColumn("chunk", F.sum("border").over(order))
+    numbered = lines.drop("above", "below").join(repeated, "hash").withColumn("border", border.cast("int")).withColumn("chunk", F.sum("border").over(order))
     content = F.transform(F.array_sort(F.collect_list(F.struct("place", "hash"))), lambda x: x["hash"])
     chunks = numbered.groupBy("key", "chunk").agg(
         F.any_value("id").alias("id"),
