@@ -22,8 +22,6 @@ from touchpoint.llm.common import stored, unused_prefix
 LEAST_LANGUAGE_SCORE = 0.4
 #: Score from which a document is rejected as toxic.
 TOXIC_SCORE = 0.5
-#: Shared characters from which a document is a copy of another, not a holder of its passages.
-COPY_SHARE = 0.33
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,9 +40,12 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages they share with earlier ones; those of which nothing is left go."""
+    """Documents without the passages they share with earlier ones; those of which nothing is left go.
+
+    Near duplicates keep what they share with each other, so that the next stage still finds them.
+    """
     own = f"{unused_prefix(docs)}removed"
-    cut = repeated_passages.remove_repeated_passages(docs, copy_share=COPY_SHARE, removed=own)
+    cut = repeated_passages.remove_repeated_passages(docs, near_percent=near_duplicates.SIMILAR_PERCENT, removed=own)
     return cut.where((F.col(own) == 0) | (F.col("text") != "")).drop(own)
 
 

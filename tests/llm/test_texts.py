@@ -54,6 +54,21 @@ def test_passages_beside_others_as_frequent_are_cut(spark):
     assert found == {i: t if i < 100 else prose(200 + i, 9) for i, t in docs}
 
 
+def test_only_near_copies_keep_shared_passages(spark):
+    passage, story = prose(1, 60), "\n".join(prose(10 + i, 40) for i in range(6))
+    edited = story.replace(prose(12, 40), f"{prose(12, 40)} changed")
+    texts = {
+        0: f"{passage}\n{prose(2, 50)}",
+        1: f"{prose(3, 50)}\n{passage}",  # half of it is shared
+        2: f"{story}\n{passage}",
+        3: f"{edited}\n{passage}",  # a near copy of the one before, and both hold the passage
+        4: f"{prose(4, 20)}\n{passage}\n{passage}",
+        5: f"{prose(5, 70)}\n{story}",  # three quarters of it are shared
+    }
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(list(texts.items()), SCHEMA), near_percent=80).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {0: texts[0], 1: prose(3, 50), 2: story, 3: edited, 4: prose(4, 20), 5: prose(5, 70)}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     docs, sets = [], []
     for i in range(60):

@@ -21,6 +21,8 @@ empty; the first occurrence is the one with the smallest id (nulls last).
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from touchpoint.llm.common import stored, unused_prefix
 PASSAGE_CHARS = 200
 #: One in so many places between repeated lines is a border of chunks by its rolling hash.
 BORDER_RATE = 4
+#: Neighbouring words that are compared as one when texts are held against each other.
+SHINGLE_WORDS = 5
 NEWLINE = "\n"
 
 
@@ -41,12 +45,12 @@ def _key(text: Column) -> Column:
 def _chunks(texts: DataFrame) -> DataFrame:
     """Chunks of repeated lines: where each stands in its text, its size and its hash."""
     line = F.transform(F.split("text", NEWLINE), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("chars")))
-    distinct = texts.where("text <> ''").select("key", "id", F.length("text").alias("total"), line.alias("lines"))
+    distinct = texts.where("text <> ''").select("key", "id", line.alias("lines"))
     # Copies of a text are one entry from here on.
-    entries = stored(distinct.groupBy("key").agg(F.min("id").alias("id"), F.any_value("total").alias("total"), F.any_value("lines").alias("lines")), "lines")
+    entries = stored(distinct.groupBy("key").agg(F.min("id").alias("id"), F.any_value("lines").alias("lines")), "lines")
     neighbour = lambda i: F.coalesce(F.get("lines", i)["hash"], F.lit(0))
     beside = F.transform("lines", lambda x, i: F.struct(x["hash"].alias("hash"), x["chars"].alias("chars"), neighbour(i - 1).alias("above"), neighbour(i + 1).alias("below")))
-    lines = entries.select("key", "id", "total", F.posexplode(beside).alias("place", "line")).select("key", "id", "total", "place", "line.*")
+    lines = entries.select("key", "id", F.posexplode(beside).alias("place", "line")).select("key", "id", "place", "line.*")
     always = lambda side: (F.min(side) == F.max(side)).alias(f"same_{side}")
     repeated = stored(lines.groupBy("hash").agg(F.count("*").alias("n"), always("above"), always("below")).where("n > 1").drop("n"), "repeated-lines")
     order = Window.partitionBy("key").orderBy("place")
@@ -62,7 +66,6 @@ def _chunks(texts: DataFrame) -> DataFrame:
     content = F.transform(F.array_sort(F.collect_list(F.struct("place", "hash"))), lambda x: x["hash"])
     chunks = numbered.groupBy("key", "chunk").agg(
         F.any_value("id").alias("id"),
-        F.any_value("total").alias("total"),
         F.min("place").alias("first"),
         F.max("place").alias("last"),
         F.sum("chars").alias("chars"),
@@ -71,19 +74,58 @@ def _chunks(texts: DataFrame) -> DataFrame:
     return stored(chunks, "chunks")
 
 
-def _repetitions(chunks: DataFrame, copy_share: float | None) -> DataFrame:
-    """The chunks that repeat an earlier one and belong to a passage."""
-    place = F.struct(F.col("id").isNull().alias("without_id"), "id", "key", "first", "total")
+def _repetitions(chunks: DataFrame) -> DataFrame:
+    """The chunks that repeat an earlier one; ``within`` if their own text holds an earlier one."""
+    place = F.struct(F.col("id").isNull().alias("without_id"), "id", "key", "first")
     origin = stored(chunks.groupBy("content").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n"), "origins")
-    later = chunks.join(origin, "content").where("key <> origin.key or first <> origin.first")
-    if copy_share is not None:
-        shared = F.sum("chars").over(Window.partitionBy("key", "origin.key")) / F.greatest("total", "origin.total")
-        later = later.withColumn("shared", shared).withColumn("shared", F.max("shared").over(Window.partitionBy("key"))).where(F.col("shared") < copy_share)
+    within = F.col("first") > F.min("first").over(Window.partitionBy("key", "content"))
+    return chunks.join(origin, "content").withColumn("within", within).where("key <> origin.key or first <> origin.first")
+
+
+def _passages(repetitions: DataFrame) -> DataFrame:
+    """The repeated chunks that add up to a passage with their neighbours."""
     order = Window.partitionBy("key").orderBy("first")
     apart = F.coalesce(F.col("first") - F.lag("last").over(order) > 1, F.lit(True)).cast("int")
-    passages = later.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(order))
+    passages = repetitions.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(order))
     size = F.sum("chars").over(Window.partitionBy("key", "passage"))
-    return passages.withColumn("size", size).where(F.col("size") >= PASSAGE_CHARS).select("key", "first", "last", "content", "origin")
+    return passages.withColumn("size", size).where(F.col("size") >= PASSAGE_CHARS).select("key", "first", "last", "content", "origin", "within")
+
+
+def _shingles(text: Column) -> Column:
+    """Hashes of all runs of five words, as the comparison of documents forms them."""
+    words = F.filter(F.split(F.translate(text, ascii_uppercase, ascii_lowercase), r"[\t-\r ]+"), lambda w: w != "")
+    run = lambda h: lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, SHINGLE_WORDS)])
+    runs = lambda h: F.transform(F.slice(h, 1, F.greatest(F.size(h) - SHINGLE_WORDS + 1, F.lit(0))), run(h))
+    return F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), lambda h: F.when(F.size(h) < SHINGLE_WORDS, F.array(F.xxhash64(h))).otherwise(runs(h)))[0]
+
+
+def _outside_near_copies(repetitions: DataFrame, source: DataFrame, percent: int) -> DataFrame:
+    """The passages to cut if a text keeps what it shares with an earlier near copy.
+
+    Two texts must still be near copies after all other passages are cut. So
+    all pairs count as near copies at first; those that are not leave, which
+    cuts more, until every pair left is similar enough in what remains.
+    """
+    repetitions = stored(repetitions.withColumn("other", F.col("origin.key")), "repetitions")
+    near = stored(_passages(repetitions).where("not within").select("key", F.col("origin.key").alias("other")).where("key <> other").distinct(), "near")
+    concerned = near.select("key").union(near.select("other")).distinct()
+    texts = stored(source.select("key", "text").join(concerned, "key", "left_semi").groupBy("key").agg(F.any_value("text").alias("text")), "compared-texts")
+    open_pairs = near
+    while True:
+        free = repetitions.join(near.withColumn("near", F.lit(True)), ["key", "other"], "left").where("near is null or within")
+        gone = stored(_passages(free), "passages")
+        places = gone.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("places"))
+        left = F.when(F.col("places").isNull(), F.col("text")).otherwise(_with_lines("text", F.col("places"), _left_over))
+        rest = texts.join(places, "key", "left").select("key", left.alias("text"))
+        both = open_pairs.join(rest.toDF("key", "text_a"), "key").join(rest.toDF("other", "text_b"), "other")
+        sets = F.array(F.struct(_shingles(F.col("text_a")).alias("a"), _shingles(F.col("text_b")).alias("b")))
+        similar = F.transform(sets, lambda s: 100 * F.size(F.array_intersect(s["a"], s["b"])) >= percent * F.size(F.array_union(s["a"], s["b"])))[0]
+        failed = stored(both.where(~similar).select("key", "other"), "not-near")
+        if failed.isEmpty():
+            return gone
+        near = stored(near.join(failed, ["key", "other"], "left_anti"), "near")
+        changed = failed.select("key").distinct()
+        open_pairs = near.join(changed, "key", "left_semi").union(near.join(changed.toDF("other"), "other", "left_semi").select("key", "other")).distinct()
 
 
 def _places(repetitions: DataFrame) -> DataFrame:
@@ -121,17 +163,19 @@ def _left_over(lines: Column, places: Column) -> Column:
     return F.array_join(F.flatten(gaps), NEWLINE)
 
 
-def remove_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str = "text", copy_share: float | None = None, removed: str | None = None) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str = "text", near_percent: int | None = None, removed: str | None = None) -> DataFrame:
     """``docs`` with passages that stand in an earlier text cut out of ``text``.
 
-    With ``copy_share``, a text that shares at least this share of its characters
-    with one earlier text is a copy of it and stays whole, for a later
-    comparison of documents. ``removed`` names a column for the number of lines cut.
+    With ``near_percent``, a text keeps what it shares with an earlier one if
+    their sets of five-word shingles are that similar, for a later comparison
+    of documents; passages of all other texts are cut out. ``removed`` names a column for the number of lines cut.
     """
     own = unused_prefix(docs)
     source = docs.select(F.col(f"`{row_id}`").alias("id"), F.col(f"`{text}`").alias("text")).withColumn("key", _key(F.col("text")))
     key, places = f"{own}key", f"{own}places"
-    concerned = stored(_places(stored(_repetitions(_chunks(source), copy_share), "repetitions")), "places").toDF(key, places)
+    repetitions = _repetitions(_chunks(source))
+    passages = stored(_passages(repetitions), "passages") if near_percent is None else _outside_near_copies(repetitions, source, near_percent)
+    concerned = stored(_places(passages), "places").toDF(key, places)
     # Texts move once, to meet their places.
     found = stored(docs.withColumn(key, _key(F.col(f"`{text}`"))).join(concerned, key, "left").drop(key), "texts-with-places")
     differing = _differing(found, f"`{text}`", places)
