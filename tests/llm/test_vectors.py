@@ -48,6 +48,24 @@ def test_nearest_reach_the_wanted_recall_in_order(spark):
     assert hits >= 0.9 * 75
 
 
+def test_recall_holds_if_copies_are_stored_first():
+    rng = np.random.default_rng(4)
+    rows = np.concatenate([np.tile(rng.normal(size=16), (600, 1)), rng.normal(size=(3000, 16))])
+    tree = nearest_vectors.Tree(rows, 64)
+    leaf, visits, hits = tree.assign(rows), nearest_vectors.calibrated_visits(tree, rows, 20, 0.97), []
+    for at in range(0, len(rows), 20):
+        scores = rows @ rows[at]
+        scores[at] = -np.inf
+        hits.append(np.isin(leaf[np.argsort(-scores)[:20]], tree.visits(rows[at], visits)).mean())
+    assert np.mean(hits) >= 0.9
+
+
+def test_queries_in_small_leaves_get_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "LEAF_ROWS", 8)
+    found = nearest_vectors.nearest(spark.createDataFrame(_vectors()[1], SCHEMA), F.col("vec_id") % 20 == 0, recall=0.1)
+    assert [r["count"] for r in found.groupBy("query_id").count().collect()] == [20] * 15
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert embedding_duplicates.linked_vectors(empty).collect() == []

@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample; every vector is indexed in the leaf
 whose centres it follows. A query visits leaves best bin first: a priority
 queue holds the branches seen so far, ordered by the largest inner product
 that their members may reach. How many leaves to visit is calibrated on the
-sample by widening until the wanted recall against an exact search is met.
+sample by widening until the wanted recall against an exact search is met;
+a query goes on while its leaves hold too few rows.
 
 Leaves meet their queries in blocks of bounded size, so one leaf with a
 large share of all vectors spreads over many tasks.
@@ -87,14 +88,15 @@ class Tree:
                 waiting += [(child, own[member == k]) for k, child in enumerate(node.children)]
         return leaf
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves in best-bin-first order."""
+    def visits(self, query: np.ndarray, wanted: int, sizes: np.ndarray | None = None, rows: int = 0) -> list[int]:
+        """The first ``wanted`` leaves in best-bin-first order, and more until they hold ``rows`` by their ``sizes``."""
         size = float(np.linalg.norm(query))
-        queue, order, found = [(0.0, 0, self.root)], 0, []
-        while queue and len(found) < most:
+        queue, order, found, held = [(0.0, 0, self.root)], 0, [], 0
+        while queue and (len(found) < wanted or held < rows):
             _, _, node = heapq.heappop(queue)
             if not node.children:
                 found.append(node.leaf)
+                held += 0 if sizes is None else int(sizes[node.leaf])
             for child in node.children:
                 order += 1
                 heapq.heappush(queue, (-float(query @ child.centre) - size * child.radius, order, child))
@@ -103,10 +105,12 @@ class Tree:
 
 def calibrated_visits(tree: Tree, sample: np.ndarray, neighbours: int, recall: float) -> int:
     """The fewest leaves to visit for the wanted mean recall over the sample's own nearest rows."""
-    queries = sample[:CALIBRATION_QUERIES]
+    # Drawn from all of the sample: rows stored together may all be copies of one.
+    queries = np.random.default_rng(6).permutation(len(sample))[:CALIBRATION_QUERIES]
     leaf = tree.assign(sample)
     needed = []
-    for at, query in enumerate(queries):
+    for at in queries:
+        query = sample[at]
         score = sample @ query
         score[at] = -np.inf
         place = np.empty(tree.leaves, int)
@@ -157,10 +161,14 @@ def nearest(vectors: DataFrame, is_query, row_id: str = "vec_id", column: str =
 
     def ask(batches):
         for batch in batches:
-            leaves = [model_of(shared).visits(q, visits) for q in usable(batch.column(1), length)[1]]
+            leaves = [model_of(shared).visits(q, visits, sizes, neighbours + 1) for q in usable(batch.column(1), length)[1]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))], names=["id", "vector", "leaves"])
 
     indexed = stored(rows.mapInArrow(index, "id long, asks boolean, vector array<double>, leaf int"), "indexed")
+    sizes = np.zeros(tree.leaves, np.int64)
+    for leaf, rows_held in indexed.groupBy("leaf").count().collect():
+        sizes[leaf] = rows_held
+    # A query's own row lies in a leaf too, so it needs one more than it returns.
     questions = indexed.where("asks").select("id", "vector").mapInArrow(ask, "id long, vector array<double>, leaves array<int>")
     # One row per leaf, so never more than the sample has rows.
     blocks = F.broadcast(indexed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
