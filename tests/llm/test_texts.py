@@ -132,6 +132,9 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
             "that also says something.</article><footer>All rights reserved</footer><script>var x = '<p>no</p>'</script>",
             "Title & more A first paragraph with bold words that runs on for a while. Another one, unclosed, that also says something.",
         ),
+        (f"<div class='content has-sidebar'><article><p>{prose(1, 40)}</article><div class='sidebar'>{prose(2, 20)}</div></div>", prose(1, 40)),
+        (f"<div class='sidebar-right'><article><header><h1>Title</h1></header><p>{prose(1, 40)}</article><div class='comments'>{prose(2, 30)}</div></div>", f"Title {prose(1, 40)}"),
+        (f"<article><p>{prose(1, 40)}</article><div class='comments'><p>{prose(2, 90)}</div>", prose(1, 40)),
     ],
 )
 def test_main_text_of_a_page(page, text):

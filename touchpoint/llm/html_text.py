@@ -5,6 +5,8 @@ called boilerplate, from a linear classifier over its surroundings, its
 length and its share of links. Neighbouring blocks, and blocks that follow
 each other in one container, pay for being labelled differently. The
 cheapest labelling of the whole page is a minimum cut, found by maximum flow.
+An element named like boilerplate that holds most of a page's text is judged by
+its name only if something outside of it reads like content.
 
 Pages are handled whole and one by one where they lie.
 
@@ -52,6 +54,8 @@ LENGTH_EVIDENCE, NEUTRAL_WORDS, MOST_LENGTH_EVIDENCE = 0.1, 12, 2.0
 ADJACENT, SAME_CONTAINER = 0.5, 0.4
 
 _NAME_WORDS = re.compile(r"[a-z]+")
+#: Names such as has-sidebar tell what else is on the page, not what the element holds.
+_LAYOUT_NAMES = re.compile(r"(?:(?<=[\s_-])|^)(?:has|with|without|no)(?:[_-]|(?=[A-Z]))\S*")
 
 
 @dataclass
@@ -59,6 +63,7 @@ class Block:
     text: str
     evidence: float
     container: int
+    named: tuple[int, ...]  # elements around it that are named like boilerplate, outermost first
 
 
 class BlockReader(HTMLParser):
@@ -67,19 +72,19 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        # Open elements: name, evidence so far, number of the block container, silent or not, within a link.
-        self.open: list[tuple[str, float, int, bool, bool]] = [("", 0.0, 0, False, False)]
-        self.containers = 0
+        # Open elements: name, evidence so far, number of the block container, silent or not, within a link, elements named like boilerplate.
+        self.open: list[tuple[str, float, int, bool, bool, tuple[int, ...]]] = [("", 0.0, 0, False, False, ())]
+        self.containers = self.elements = 0
         self.parts: list[str] = []
         self.linked = 0
 
     def _close_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, evidence, container, _, _ = self.at
+            _, evidence, container, _, _, named = self.at
             length = LENGTH_EVIDENCE * (text.count(" ") + 1 - NEUTRAL_WORDS)
             share = min(1.0, self.linked / len(text))
-            self.blocks.append(Block(text, evidence + max(-1.0, min(MOST_LENGTH_EVIDENCE, length)) + LINK_EVIDENCE * share, container))
+            self.blocks.append(Block(text, evidence + max(-1.0, min(MOST_LENGTH_EVIDENCE, length)) + LINK_EVIDENCE * share, container, named))
         self.parts, self.linked = [], 0
 
     def _close(self, depth: int) -> None:
@@ -103,23 +108,26 @@ class BlockReader(HTMLParser):
                     break
         if tag not in INLINE:
             self._close_block()
-        _, evidence, container, silent, link = self.open[-1]
+        _, evidence, container, silent, link, named = self.open[-1]
         own = ELEMENT_EVIDENCE.get(tag, 0.0)
-        if tag == "header" and evidence > 0:  # an article's own heading
+        if tag == "header" and evidence - WORD_EVIDENCE[True] * len(named) > 0:  # an article's own heading
             own = 0.0
         if tag not in ("html", "body"):
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+            names = _LAYOUT_NAMES.sub("", names)
             words = set(_NAME_WORDS.findall(re.sub("([a-z])([A-Z])", r"\1 \2", names).lower())) if names else ()
             if words:
                 if not BOILERPLATE_WORDS.isdisjoint(words):
                     own += WORD_EVIDENCE[True]
+                    self.elements += 1
+                    named = (*named, self.elements)
                 elif not CONTENT_WORDS.isdisjoint(words):
                     own += WORD_EVIDENCE[False]
             silent = silent or any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         if tag in SCOPES:
             self.containers += 1
             container = self.containers
-        self.open.append((tag, evidence + own, container, silent or tag in SILENT, link or tag == "a"))
+        self.open.append((tag, evidence + own, container, silent or tag in SILENT, link or tag == "a", named))
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -128,7 +136,7 @@ class BlockReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, _, _, silent, link = self.open[-1]
+        _, _, _, silent, link, _ = self.open[-1]
         if silent:
             return
         if not self.parts or data.strip():
@@ -171,6 +179,20 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
                     near[a][b] += flow
 
 
+def _clear_wrappers(blocks: list[Block]) -> None:
+    """Takes back what the name of an element says against most of a page, if no longer text outside of it is content."""
+    chars: dict[int, int] = {}
+    for block in blocks:
+        for element in block.named:
+            chars[element] = chars.get(element, 0) + len(block.text)
+    total = sum(len(b.text) for b in blocks)
+    for element in sorted(e for e, n in chars.items() if 2 * n > total):  # numbered from the outermost
+        if not any(element not in b.named and b.evidence > 0 and b.text.count(" ") >= NEUTRAL_WORDS for b in blocks):
+            for block in blocks:
+                if element in block.named:
+                    block.evidence -= WORD_EVIDENCE[True]
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page in order, joined by spaces."""
     if not html:
@@ -180,6 +202,7 @@ def main_text(html: str | None) -> str:
     reader.close()
     reader._close_block()
     blocks = reader.blocks
+    _clear_wrappers(blocks)
     edges = [(i, i + 1, ADJACENT) for i in range(len(blocks) - 1)]
     last: dict[int, int] = {}
     for i, block in enumerate(blocks):
