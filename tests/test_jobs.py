@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import data_folder
+from tests.edge_data import write_edge_tables
 from touchpoint.operators import attribution as attr
 from touchpoint.operators import funnel as fun
 from touchpoint.plans import core, jobs
 from touchpoint.plans.incremental import merge_visitor_batch, refresh_daily_funnel
 from touchpoint.sources.readers import read_leads, read_sessions
+from touchpoint.sources.tables import publish_table, publish_together, table_exists, table_location, write_version
 
 SF = "sf0.01"
 
@@ -125,3 +128,45 @@ def test_partition_refresh_keeps_untouched_days(spark, scratch):
     want = fun.daily_funnel(attr.last_paid_click(more, leads))
     got = spark.read.table(name).select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_faulty_export_leaves_every_report_as_it_was(spark, scratch):
+    good, bad, root = (os.path.join(scratch, name) for name in ("gate-good", "gate-bad", "gate-root"))
+    write_edge_tables(spark, good)
+    checks = jobs.run_reports_if_sound(spark, good, root)
+    assert checks.count() == 13 and checks.filter("not passed").count() == 0
+    before = {name: (table_location(spark, name), spark.read.table(name).collect()) for name in jobs.REPORTS}
+
+    # The bad export is made up: a missing column, an empty feed, null ids, and a lead whose copies differ.
+    spark.read.parquet(f"{good}/sessions.parquet").drop("campaign").withColumn("source", F.when(F.col("visitor_id") != "a", F.col("source"))).write.parquet(f"{bad}/sessions.parquet")
+    leads = read_leads(spark, good)
+    leads.union(leads.filter("lead_id = '001'").withColumn("amount", F.lit(1).cast("long"))).union(leads.limit(3)).write.parquet(f"{bad}/leads.parquet")
+    spark.read.parquet(f"{good}/ya_ads.parquet").withColumn("daily_spent", F.col("daily_spent").cast("int")).write.parquet(f"{bad}/ya_ads.parquet")
+    spark.read.parquet(f"{good}/vk_ads.parquet").limit(0).write.parquet(f"{bad}/vk_ads.parquet")
+    faults = {(r["table_name"], r["check_name"]): r["faults"] for r in jobs.run_reports_if_sound(spark, bad, root).collect() if not r["passed"]}
+    assert faults == {("sessions", "columns"): 1, ("sessions", "values"): 3, ("leads", "lead_copies"): 1, ("ya_ads", "columns"): 1, ("vk_ads", "rows"): 1}
+    assert {name: (table_location(spark, name), spark.read.table(name).collect()) for name in jobs.REPORTS} == before
+
+
+def test_tables_switch_together_or_not_at_all(spark, scratch):
+    root = os.path.join(scratch, "together")
+    old, new = spark.range(1), spark.range(2)
+    publish_table(old, "together_one", root)
+    paths = {"together_one": write_version(new, "together_one", root), "together_two": write_version(new, "together_two", root), "not a name": "nowhere"}
+    with pytest.raises(Exception):
+        publish_together(spark, paths)
+    assert spark.read.table("together_one").count() == 1 and not table_exists(spark, "together_two")
+
+
+@pytest.mark.parametrize("folder", [SF, "odd"])
+def test_row_counts_of_a_run_equal_the_statement(spark, scratch, folder):
+    run = jobs.run_reports(spark, data_folder(folder), os.path.join(scratch, f"jobs-counts-{folder}")).collect()
+    assert_same_rows(jobs.report_row_counts(spark, data_folder(folder)).collect(), run)
+
+
+def test_visit_log_reads_only_the_days_asked_for(spark, scratch):
+    log = jobs.write_visit_log(spark, data_folder(SF), os.path.join(scratch, "jobs-log"))
+    assert log.agg(F.sum("copies")).first()[0] == read_sessions(spark, data_folder(SF)).count()
+    one_day = log.filter("visit_day = DATE'2025-04-03'")
+    assert one_day.count() > 0 and "PartitionFilters: [isnotnull(visit_day" in one_day._jdf.queryExecution().toString()
+    assert_same_rows(attr.last_paid_click(log, read_leads(spark, data_folder(SF))).collect(), core.paid_click_attribution(spark, data_folder(SF)).collect())

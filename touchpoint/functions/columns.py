@@ -68,6 +68,12 @@ def clean_tag(col: Column | str) -> Column:
     return F.when(cleaned == "", F.lit(None).cast("string")).otherwise(cleaned)
 
 
+def click_id(url: Column | str) -> Column:
+    """The ad platform's click id: the first non-empty ``click_id`` parameter of a URL, as written; null if none."""
+    found = F.regexp_extract(url, r"^[^?#]*\?(?:[^#]*?&)?click_id=([^&#]+)", 1)
+    return F.when(found != "", found)
+
+
 def page_path(url: Column | str) -> Column:
     """The path of a URL: scheme and host removed, query and fragment dropped.
 

@@ -45,6 +45,26 @@ def null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     ).select("table_name", "column_name", "total_rows", F.col("null_rows").cast("bigint"))
 
 
+def export_faults(df: DataFrame, table: str, required: Mapping[str, T.DataType], never_null: list[str], copies_of: str | None = None) -> dict[str, int]:
+    """What is wrong with a table as stored, as the number of faults per check.
+
+    ``columns`` are missing or mistyped; ``rows`` is 1 for an empty table;
+    ``values`` are rows with a null that makes them useless; ``<table>_copies``
+    are values of ``copies_of`` whose rows differ although they should be copies.
+    """
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    useless = F.lit(False)
+    for column in never_null:
+        if column in stored:
+            useless = useless | F.col(column).isNull()
+    rows, nulls = df.agg(F.count(F.lit(1)), F.count_if(useless)).first()
+    faults = {"columns": sum(stored.get(c) != kind for c, kind in required.items()), "rows": int(rows == 0), "values": nulls}
+    if copies_of:
+        differing = df.filter(F.col(copies_of).isNotNull()).distinct().groupBy(copies_of).count().filter("count > 1") if copies_of in stored else None
+        faults[f"{table.rstrip('s')}_copies"] = differing.count() if differing else 0
+    return faults
+
+
 def duplicate_rows_per_day(sessions: DataFrame) -> DataFrame:
     """Total, distinct and repeated visit rows per calendar day.
 

@@ -73,3 +73,20 @@ def campaign_totals(feeds: Mapping[str, DataFrame]) -> DataFrame:
         F.min(F.to_date("campaign_date")).alias("first_day"),
         F.max(F.to_date("campaign_date")).alias("last_day"),
     )
+
+
+def spend_ledger(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """One figure per ad, day and UTM key, from one feed for each ad and day.
+
+    Rows of a feed that are equal in every column count once. ``feeds`` come in
+    order of trust: where an earlier feed reports an ad on a day, a later
+    feed's rows for it are a second report (a reseller's, say) and are left
+    out, whatever they claim.
+    """
+    trust = F.element_at(F.create_map(*[F.lit(x) for i, name in enumerate(feeds) for x in (name, i)]), F.col("feed"))
+    rows = tagged_feeds(feeds).distinct().withColumn("spend_day", F.to_date("campaign_date")).withColumn("_trust", trust)
+    most_trusted = F.min("_trust").over(Window.partitionBy("ad_id", "spend_day"))
+    kept = rows.withColumn("_most", most_trusted).filter(F.col("_trust") == F.col("_most"))
+    return kept.groupBy("ad_id", "spend_day", *UTM_KEY, "feed").agg(F.sum("daily_spent").alias("daily_spent")).select(
+        "ad_id", "spend_day", *UTM_KEY, "feed", "daily_spent"
+    )

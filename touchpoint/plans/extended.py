@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchpoint.functions.columns import exact_ratio, lag_micros
 from touchpoint.operators import attribution as attr
 from touchpoint.operators import funnel as fun
-from touchpoint.operators import lag, leads as lead_ops, metrics, models, paths, quality, spend, touches, traffic
+from touchpoint.operators import acquisition, features, lag, leads as lead_ops, metrics, models, paths, quality, spend, touches, traffic
 from touchpoint.plans import core
 from touchpoint.sources.readers import read_ad_feeds, read_inputs, read_leads, read_sessions, table_path
 from touchpoint.sources.schemas import REQUIRED_COLUMNS
@@ -132,6 +132,18 @@ def ad_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
     return spend.ad_summary(read_ad_feeds(spark, folder))
 
 
+def visitor_acquisition_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """What each visitor cost in ad spend and earned in sales; the costs add up to all spend."""
+    inputs = read_inputs(spark, folder)
+    return acquisition.visitor_costs(inputs.sessions, inputs.leads, spend.spend_ledger(read_ad_feeds(spark, folder)))
+
+
+def invalid_click_claim(spark: SparkSession, folder: str) -> DataFrame:
+    """What clicks by crawlers cost on each campaign-day, to claim it back."""
+    sessions = read_sessions(spark, folder)
+    return acquisition.crawler_claims(sessions, spend.spend_ledger(read_ad_feeds(spark, folder)), quality.bot_visitors(sessions))
+
+
 def spend_pacing(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative spend share by day per campaign across both feeds."""
     return spend.pacing(core.combined_spend_sum(spark, folder))
@@ -314,6 +326,11 @@ def shapley_channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 # Fitted and learned reports ---------------------------------------------------
 
+def lead_win_propensity_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known of each lead's visitor at the moment the lead was created."""
+    return features.lead_features(read_leads(spark, folder), read_sessions(spark, folder))
+
+
 def lead_win_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of a successful sale for every lead, learned from won and lost leads."""
     return models.win_propensity(read_leads(spark, folder), read_sessions(spark, folder))

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from touchpoint.operators import attribution as attr
 from touchpoint.operators import funnel as fun
-from touchpoint.operators import lag, metrics, quality, spend
+from touchpoint.operators import history, lag, metrics, quality, spend, touches, traffic
 from touchpoint.plans import core
+from touchpoint.plans.reference import reference_sql
 from touchpoint.sources.csv import read_csv, write_csv
-from touchpoint.sources.readers import read_ad_feeds, read_inputs, read_leads
-from touchpoint.sources.schemas import MART_SCHEMA
-from touchpoint.sources.tables import new_version_path, output_root, publish_table
+from touchpoint.sources.readers import TABLE_SCHEMAS, read_ad_feeds, read_as_stored, read_inputs, read_leads, read_sessions, read_table
+from touchpoint.sources.schemas import MART_SCHEMA, NEVER_NULL_COLUMNS, REQUIRED_COLUMNS
+from touchpoint.sources.tables import new_version_path, output_root, publish_partitioned, publish_table, publish_together, write_version
 
 
 def write_visitor_mart(spark: SparkSession, folder: str, root: str, name: str = "last_paid_click_mart") -> DataFrame:
@@ -111,34 +112,33 @@ REPORTS = (
 def run_reports(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Build every mart and dashboard table in one run; return rows written per output.
 
-    The visitor mart is written first and the funnel is computed from the
-    written table, so the attribution runs once for all reports. Each output
-    is switched atomically, so a stopped or repeated run never leaves a
-    partial or doubled table.
+    The visitor mart is written first and the funnel is computed once from the
+    written rows, so the attribution runs once for all reports. Only when all
+    six outputs are written are the tables switched to them, together: a
+    stopped or repeated run never leaves a partial, doubled or mixed state.
     """
     inputs = read_inputs(spark, folder)
     paths = {}
-    paths["last_paid_click_mart"] = publish_table(
-        attr.visitor_mart(attr.last_paid_click(inputs.sessions, inputs.leads)), "last_paid_click_mart", root
-    )
-    attributed = spark.read.parquet(paths["last_paid_click_mart"])
-    funnel = fun.daily_funnel(attributed)
+    mart = attr.visitor_mart(attr.last_paid_click(inputs.sessions, inputs.leads))
+    paths["last_paid_click_mart"] = write_version(mart, "last_paid_click_mart", root)
+    funnel = fun.daily_funnel(spark.read.parquet(paths["last_paid_click_mart"])).checkpoint()
     spend_rows = fun.daily_ad_spend(inputs.feeds)
     mart = fun.attach_spend(funnel, spend_rows, "left")
-    paths["campaign_spend_mart"] = publish_table(mart.orderBy(*fun.campaign_mart_order()), "campaign_spend_mart", root)
+    paths["campaign_spend_mart"] = write_version(mart.orderBy(*fun.campaign_mart_order()), "campaign_spend_mart", root)
     written_mart = spark.read.parquet(paths["campaign_spend_mart"])
-    paths["top_campaign_days"] = publish_table(fun.top_campaigns(written_mart, 15), "top_campaign_days", root)
+    paths["top_campaign_days"] = write_version(fun.top_campaigns(written_mart, 15), "top_campaign_days", root)
     rates = metrics.conversion_rates(funnel, by=["utm_source"]).select(
         F.col("utm_source").alias("source"), "visitors_count", "leads_count",
         "conversion_from_click_to_lead", "conversion_from_lead_to_payment",
     )
-    paths["source_conversion_report"] = publish_table(rates, "source_conversion_report", root)
+    paths["source_conversion_report"] = write_version(rates, "source_conversion_report", root)
     econ = metrics.unit_economics(fun.attach_spend(funnel, spend_rows, "inner"), by=["utm_source"]).select(
         "utm_source", "cpu", "cpl", "cppu", "roi"
     )
-    paths["source_unit_economics"] = publish_table(econ, "source_unit_economics", root)
+    paths["source_unit_economics"] = write_version(econ, "source_unit_economics", root)
     lags = lag.lead_lag(attr.last_any_click(inputs.sessions, inputs.leads))
-    paths["won_lead_lag_p90"] = publish_table(lag.lag_cutoff(lags), "won_lead_lag_p90", root)
+    paths["won_lead_lag_p90"] = write_version(lag.lag_cutoff(lags), "won_lead_lag_p90", root)
+    publish_together(spark, paths)
     counts = [
         spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report"), "row_count"
@@ -153,3 +153,77 @@ def run_reports(spark: SparkSession, folder: str, root: str) -> DataFrame:
 
 def attribution_reports_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_reports(spark, folder, output_root(spark))
+
+
+def run_reports_if_sound(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Check a new export of the four tables; rebuild the reports only if nothing is wrong with it.
+
+    All checks run, also when some fail, and are returned. A faulty export
+    leaves every earlier output as it was.
+    """
+    checks = []
+    for table in TABLE_SCHEMAS:
+        kind = "ads" if table.endswith("_ads") else table
+        copies_of = "lead_id" if table == "leads" else None
+        faults = quality.export_faults(read_as_stored(spark, folder, table), table, REQUIRED_COLUMNS[kind], NEVER_NULL_COLUMNS[kind], copies_of)
+        checks += [(table, check, count, count == 0) for check, count in faults.items()]
+    if all(passed for *_, passed in checks):
+        run_reports(spark, folder, root)
+    return spark.createDataFrame(checks, "table_name string, check_name string, faults long, passed boolean")
+
+
+def gated_reports_run(spark: SparkSession, folder: str) -> DataFrame:
+    return run_reports_if_sound(spark, folder, output_root(spark))
+
+
+def report_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows each of the six reports must have, by one SQL statement over the raw tables.
+
+    It reads nothing that a run has written, so comparing it with what a run
+    returned finds rows that the run lost or doubled.
+    """
+    return spark.sql(reference_sql("report_row_counts"), **{name: read_table(spark, folder, name) for name in TABLE_SCHEMAS})
+
+
+def write_spend_ledger(spark: SparkSession, folder: str, root: str, name: str = "true_spend_ledger") -> DataFrame:
+    """Write one spend figure per ad and day, free of repeated lines and second reports."""
+    publish_table(spend.spend_ledger(read_ad_feeds(spark, folder)), name, root)
+    return spark.read.table(name)
+
+
+def true_spend_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return write_spend_ledger(spark, folder, output_root(spark))
+
+
+def write_credit_history(spark: SparkSession, folder: str, root: str, name: str = "paid_credit_history") -> DataFrame:
+    """Write the periods in which each campaign held a visitor's last-paid-click credit."""
+    publish_table(history.credit_periods(read_sessions(spark, folder)), name, root)
+    return spark.read.table(name)
+
+
+def paid_credit_history(spark: SparkSession, folder: str) -> DataFrame:
+    return write_credit_history(spark, folder, output_root(spark))
+
+
+def write_visit_log(spark: SparkSession, folder: str, root: str, name: str = "visit_log") -> DataFrame:
+    """Write each visit once, in one folder per visit day, however late it arrived.
+
+    Rows are spread by ranges of day and visitor, so a day is written by as
+    many tasks as its size needs and by no others.
+    """
+    log = traffic.visit_log(read_sessions(spark, folder))
+    return publish_partitioned(log.repartitionByRange("visit_day", "visitor_id", "visit_date"), name, root, ["visit_day"])
+
+
+def visit_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return write_visit_log(spark, folder, output_root(spark))
+
+
+def export_offline_conversions(spark: SparkSession, folder: str, root: str, name: str = "offline_conversions") -> DataFrame:
+    """Write every sale with the id of the click that earned it, in one folder per ad platform."""
+    inputs = read_inputs(spark, folder)
+    return publish_partitioned(touches.click_conversions(inputs.sessions, inputs.leads), name, root, ["platform"])
+
+
+def offline_conversion_export(spark: SparkSession, folder: str) -> DataFrame:
+    return export_offline_conversions(spark, folder, output_root(spark))

@@ -25,6 +25,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One input table with the columns and types of its files, for checking them."""
+    return spark.read.parquet(table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table with its declared schema (never inferred)."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))

@@ -72,6 +72,13 @@ REQUIRED_COLUMNS = {
     },
 }
 
+# Columns without which a row cannot be reported.
+NEVER_NULL_COLUMNS = {
+    "sessions": ["visitor_id", "visit_date", "source"],
+    "leads": ["lead_id", "created_at", "status_id"],
+    "ads": ["utm_source", "utm_medium", "campaign_date"],
+}
+
 MART_SCHEMA = T.StructType(
     [
         T.StructField("visitor_id", T.StringType()),

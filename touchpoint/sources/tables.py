@@ -12,7 +12,7 @@ task outside this library.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,17 +54,41 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def publish_table(
-    df: DataFrame,
-    name: str,
-    root: str,
-    partition_by: Sequence[str] = (),
-) -> str:
-    """Write ``df`` as the new version of table ``name``; return its folder."""
+def write_version(df: DataFrame, name: str, root: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a version of table ``name`` that no reader sees yet; return its folder."""
     path = new_version_path(root, name)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return path
+
+
+def publish_table(df: DataFrame, name: str, root: str) -> str:
+    """Write ``df`` as the new version of table ``name``; return its folder."""
+    path = write_version(df, name, root)
     point_table_at(df.sparkSession, name, path)
     return path
+
+
+def publish_together(spark: SparkSession, paths: Mapping[str, str]) -> None:
+    """Switch several tables to versions already written: all of them, or none if a switch fails."""
+    before = {name: table_location(spark, name) for name in paths}
+    try:
+        for name, path in paths.items():
+            point_table_at(spark, name, path)
+    except BaseException:
+        for name, path in before.items():
+            if path:
+                point_table_at(spark, name, path)
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+        raise
+
+
+def publish_partitioned(df: DataFrame, name: str, root: str, partition_by: Sequence[str]) -> DataFrame:
+    """Write ``df`` in one folder per value of ``partition_by`` and point the view ``name`` at it.
+
+    A view needs no list of partitions in the catalog, which a change of
+    location would leave out of date; filters still read only their folders.
+    """
+    path = write_version(df, name, root, partition_by)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return df.sparkSession.read.table(name).select(*df.columns)
