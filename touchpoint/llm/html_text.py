@@ -30,15 +30,17 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from touchpoint.llm.common import limit_batches
 
 #: Elements without text of their own for a reader.
-SILENT = frozenset("script style noscript template head title svg math iframe object canvas audio video select option textarea button datalist".split())
+SILENT = frozenset("script style noscript template head title svg annotation annotation-xml iframe object canvas audio video select option textarea button datalist".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that do not end the block around them.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: An open element that the start of another of its kind ends, unless one of these lies between.
 ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 SCOPES = frozenset("article aside body div dl footer header main nav ol section table td th ul".split())
 
 #: Evidence for content (positive) and boilerplate, by element and by words of class, id and role.
+TEXT_ELEMENTS = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6".split())
+TEXT_EVIDENCE = 1.5
 ELEMENT_EVIDENCE = {"article": 3.0, "main": 2.5, "nav": -8.0, "footer": -8.0, "aside": -8.0, "form": -8.0, "menu": -8.0, "dialog": -8.0, "header": -6.0}
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment comments consent cookie cookies disqus footer gdpr header login masthead menu "
@@ -47,11 +49,12 @@ BOILERPLATE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 WORD_EVIDENCE = {True: -8.0, False: 1.5}
-LINK_EVIDENCE = -4.0
+#: Links speak against a block, but not within an article, where they are its sources.
+LINK_EVIDENCE, ARTICLE_EVIDENCE = -4.0, 2.5
 #: Short blocks speak against content, long ones for it.
-LENGTH_EVIDENCE, NEUTRAL_WORDS, MOST_LENGTH_EVIDENCE = 0.1, 12, 2.0
+LENGTH_EVIDENCE, NEUTRAL_WORDS, MOST_LENGTH_EVIDENCE = 0.1, 12, 3.0
 #: What it costs to part a block from the next, and from the next in the same container.
-ADJACENT, SAME_CONTAINER = 0.5, 0.4
+ADJACENT, SAME_CONTAINER = 1.1, 0.5
 
 _NAME_WORDS = re.compile(r"[a-z]+")
 #: Names such as has-sidebar tell what else is on the page, not what the element holds.
@@ -83,7 +86,7 @@ class BlockReader(HTMLParser):
         if text:
             _, evidence, container, _, _, named = self.at
             length = LENGTH_EVIDENCE * (text.count(" ") + 1 - NEUTRAL_WORDS)
-            share = min(1.0, self.linked / len(text))
+            share = 0.0 if evidence >= ARTICLE_EVIDENCE else min(1.0, self.linked / len(text))
             self.blocks.append(Block(text, evidence + max(-1.0, min(MOST_LENGTH_EVIDENCE, length)) + LINK_EVIDENCE * share, container, named))
         self.parts, self.linked = [], 0
 
@@ -109,7 +112,7 @@ class BlockReader(HTMLParser):
         if tag not in INLINE:
             self._close_block()
         _, evidence, container, silent, link, named = self.open[-1]
-        own = ELEMENT_EVIDENCE.get(tag, 0.0)
+        own = TEXT_EVIDENCE if tag in TEXT_ELEMENTS else ELEMENT_EVIDENCE.get(tag, 0.0)
         if tag == "header" and evidence - WORD_EVIDENCE[True] * len(named) > 0:  # an article's own heading
             own = 0.0
         if tag not in ("html", "body"):
@@ -127,6 +130,8 @@ class BlockReader(HTMLParser):
         if tag in SCOPES:
             self.containers += 1
             container = self.containers
+        if own < 0:  # what lies around boilerplate does not speak for it
+            evidence = min(evidence, 0.0)
         self.open.append((tag, evidence + own, container, silent or tag in SILENT, link or tag == "a", named))
 
     def handle_endtag(self, tag: str) -> None:
@@ -135,6 +140,10 @@ class BlockReader(HTMLParser):
                 self._close(depth)
                 return
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if x]>`` are comments in HTML, whatever their keyword; the base class fails on unknown ones."""
+        return self.parse_bogus_comment(i, 0)
+
     def handle_data(self, data: str) -> None:
         _, _, _, silent, link, _ = self.open[-1]
         if silent:
