@@ -68,7 +68,9 @@ def near_words(words: DataFrame) -> DataFrame:
     others = reduced.select("reduced", F.col("word").alias("other"), F.col("n").alias("other_n"))
     met = around.join(others, "reduced").where("place > 0 or word < other")
     pairs = met.where(F.levenshtein("word", "other", 1) == 1).select("word", "n", "other", "other_n")
-    return pairs.union(pairs.select("other", "other_n", "word", "n"))
+    names = pairs.columns
+    ordered = lambda *columns: F.struct(*[F.col(c).alias(n) for c, n in zip(columns, names)])
+    return pairs.select(F.inline(F.array(ordered(*names), ordered("other", "other_n", "word", "n"))))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
