@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpoint.llm.common import limit_batches, stored, unused_prefix
+from touchpoint.llm.common import limit_batches, possibly_among, stored, unused_prefix
 from touchpoint.llm.components import components
 from touchpoint.llm.textbytes import Words, flat, flat_bytes, mixed, slices
 
@@ -208,8 +208,10 @@ def _pairs_across(members: DataFrame, groups: DataFrame, entries: DataFrame, per
 
 def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
-    text = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-    both = stored(pairs, "pairs").join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
+    pairs = stored(pairs, "pairs")
+    ids = pairs.select("a").union(pairs.select("b"))
+    text = lambda name: possibly_among(texts, "id", ids, "possible").where("possible").select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
+    both = pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
     return stored(both.mapInArrow(_confirmed(percent), "a long, b long"), "confirmed")
 
 
@@ -243,15 +245,25 @@ def near_duplicates(docs: DataFrame, row_id: str = "doc_id", text: str = "text",
 
 
 def distinct_documents(docs: DataFrame, row_id: str = "doc_id", text: str = "text", percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates; rows without words all stay."""
+    """``docs`` with one row of each group of near duplicates; rows without words all stay.
+
+    Only rows that may have a near duplicate are moved to be compared with the list of kept ones.
+    """
     own = unused_prefix(docs)
-    # Ids may repeat with other texts, so a row is known by both.
-    key, words, kept, single = f"{own}key", f"{own}words", f"{own}kept", f"{own}single"
-    keyed = docs.withColumn(key, F.xxhash64(F.col(f"`{row_id}`"), F.col(f"`{text}`")))
-    found = near_duplicates(keyed.select(key, F.col(f"`{text}`").alias("text")), key, percent=percent)
-    groups = found.where("kept").select(key, (F.col("n_shingles") > 0).alias(words)).distinct()
-    rows = keyed.join(groups, key).withColumn(single, F.when(F.col(words), 0).otherwise(F.monotonically_increasing_id()))
-    return rows.dropDuplicates([key, single]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    # Ids may repeat with other texts, so a row is known by both, and by two hashes, as one may collide among very many rows.
+    key, other, possible = f"{own}key", f"{own}other", f"{own}possible"
+    row = [F.col(f"`{row_id}`"), F.col(f"`{text}`")]
+    keyed = docs.withColumn(key, F.xxhash64(*row)).withColumn(other, F.xxhash64(F.lit(1), *row))
+    found = stored(near_duplicates(keyed.select(key, F.col(f"`{text}`").alias("text")), key, percent=percent).where("n_shingles > 0"), "found")
+    grouped = found.groupBy("component_id").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(found.join(grouped, "component_id").select(key, "kept"), "members-of-groups")
+    flagged = possibly_among(keyed, key, members, possible)
+    dropped = members.where("not kept").select(key).distinct()
+    compared = flagged.where(possible).join(dropped, key, "left_anti")
+    repeated = compared.join(members.select(key).distinct(), key, "left_semi").dropDuplicates([key, other])
+    single = compared.join(members.select(key).distinct(), key, "left_anti")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return flagged.where(~F.col(possible)).select(*columns).union(single.select(*columns)).union(repeated.select(*columns))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

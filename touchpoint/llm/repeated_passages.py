@@ -9,8 +9,8 @@ however far other lines have shifted it. Chunks that repeat are compared byte
 by byte; then all but the first occurrence are removed, wherever neighbouring
 ones add up to a passage. Single short lines, such as a licence line, stay.
 
-Texts are shuffled once, to meet the places that repeat; all else works on
-hashes. Counts are stored before they are joined, so that Spark can split the
+Only texts with places that repeat are shuffled, once, to meet those places;
+all else works on hashes. Counts are stored before they are joined, so that Spark can split the
 rows of a very frequent line or chunk over several tasks.
 
 Defined cases: equal texts count as one text and get equal results, since
@@ -26,7 +26,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchpoint.llm.common import stored, unused_prefix
+from touchpoint.llm.common import possibly_among, stored, unused_prefix
 
 #: Characters that neighbouring repeated chunks need to be a passage: about 35 words.
 PASSAGE_CHARS = 200
@@ -71,15 +71,16 @@ def _chunks(texts: DataFrame) -> DataFrame:
         F.sum("chars").alias("chars"),
         F.xxhash64(content).alias("content"),
     )
-    return stored(chunks, "chunks")
+    # While a text's chunks are still together; the later join by content can then be split.
+    within = F.col("first") > F.min("first").over(Window.partitionBy("key", "content"))
+    return stored(chunks.withColumn("within", within), "chunks")
 
 
 def _repetitions(chunks: DataFrame) -> DataFrame:
     """The chunks that repeat an earlier one; ``within`` if their own text holds an earlier one."""
     place = F.struct(F.col("id").isNull().alias("without_id"), "id", "key", "first")
     origin = stored(chunks.groupBy("content").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n"), "origins")
-    within = F.col("first") > F.min("first").over(Window.partitionBy("key", "content"))
-    return chunks.join(origin, "content").withColumn("within", within).where("key <> origin.key or first <> origin.first")
+    return chunks.join(origin, "content").where("key <> origin.key or first <> origin.first")
 
 
 def _passages(repetitions: DataFrame) -> DataFrame:
@@ -109,7 +110,8 @@ def _outside_near_copies(repetitions: DataFrame, source: DataFrame, percent: int
     repetitions = stored(repetitions.withColumn("other", F.col("origin.key")), "repetitions")
     near = stored(_passages(repetitions).where("not within").select("key", F.col("origin.key").alias("other")).where("key <> other").distinct(), "near")
     concerned = near.select("key").union(near.select("other")).distinct()
-    texts = stored(source.select("key", "text").join(concerned, "key", "left_semi").groupBy("key").agg(F.any_value("text").alias("text")), "compared-texts")
+    possible = possibly_among(source.select("key", "text"), "key", concerned, "possible").where("possible")
+    texts = stored(possible.join(concerned, "key", "left_semi").groupBy("key").agg(F.any_value("text").alias("text")), "compared-texts")
     open_pairs = near
     while True:
         free = repetitions.join(near.withColumn("near", F.lit(True)), ["key", "other"], "left").where("near is null or within")
@@ -176,14 +178,18 @@ def remove_repeated_passages(docs: DataFrame, row_id: str = "doc_id", text: str
     repetitions = _repetitions(_chunks(source))
     passages = stored(_passages(repetitions), "passages") if near_percent is None else _outside_near_copies(repetitions, source, near_percent)
     concerned = stored(_places(passages), "places").toDF(key, places)
-    # Texts move once, to meet their places.
-    found = stored(docs.withColumn(key, _key(F.col(f"`{text}`"))).join(concerned, key, "left").drop(key), "texts-with-places")
+    possible = f"{own}possible"
+    keyed = possibly_among(docs.withColumn(key, _key(F.col(f"`{text}`"))), key, concerned.select(key), possible)
+    found = stored(keyed.where(possible).join(concerned, key, "left").drop(key, possible), "texts-with-places")
+    others = keyed.where(~F.col(possible)).drop(key, possible)
     differing = _differing(found, f"`{text}`", places)
     gone = F.filter(places, lambda p: p["again"] & ~p["content"].isin(differing)) if differing else F.filter(places, lambda p: p["again"])
     count = F.coalesce(F.aggregate(gone, F.lit(0), lambda n, p: n + p["last"] - p["first"] + 1), F.lit(0))
     cut = found.withColumn(f"{own}text", F.when(count == 0, F.col(f"`{text}`")).otherwise(_with_lines(f"`{text}`", gone, _left_over)))
     columns = [F.col(f"{own}text").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != removed]
-    return cut.select(*columns, *([count.cast("long").alias(removed)] if removed else []))
+    made = lambda lines: [lines.cast("long").alias(removed)] if removed else []
+    untouched = [F.col(f"`{c}`") for c in docs.columns if c != removed]
+    return cut.select(*columns, *made(count)).union(others.select(*untouched, *made(F.lit(0))))
 
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
