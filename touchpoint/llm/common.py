@@ -36,7 +36,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     files keep their sizes, so later joins are planned on measured sizes.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_folder(spark)}/intermediate/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -4,8 +4,8 @@ Rows are ordered by a hash of their text, so equal texts stand together.
 The borders between shards are found without sorting: every pass counts the
 exact bytes per range of hashes, and the next pass divides only the ranges
 that hold a border, until each border is within the tolerance of its target.
-A group of equal texts stays whole unless its own size exceeds the
-tolerance; then the border is refined by a hash of the id inside the group.
+A group of equal texts stays whole unless it is large for a shard; then the
+border is refined by a hash of the id inside the group.
 Only then do rows move, once, to their shard and slot.
 
 Defined cases: a null text has size 1; repeated rows share their place in the
@@ -23,6 +23,8 @@ from touchpoint.llm.common import stored
 
 #: Allowed distance of a border from its target, as a share of a shard.
 TOLERANCE = 0.002
+#: A group of equal texts is divided only if it fills more than this share of a shard.
+LARGE_GROUP = 0.05
 #: Bits by which one pass refines a range: 1,024 probes each.
 STEP = 10
 KEY_BITS = 63
@@ -87,6 +89,10 @@ def borders(rows: DataFrame, shards: int, tolerance: float = TOLERANCE) -> list[
             found.append(Border(key, 0))
         else:
             group = rows.where(F.col("text_key") == key)
+            size = group.agg(F.sum("size")).first()[0]
+            if size <= LARGE_GROUP * total / shards:
+                found.append(Border(key + (target - below > size / 2), 0))
+                continue
             inner, _, _ = _refine(group, "id_key", [(below, target)], slack)[0]
             found.append(Border(key, inner))
     return found
