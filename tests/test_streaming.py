@@ -100,6 +100,35 @@ def test_compaction_during_the_stream(spark, scratch, arrival):
     assert again.count() == final.count()
 
 
+def test_streams_start_anew_when_their_progress_is_gone(spark, scratch, monkeypatch):
+    folder = data_folder(SOURCE)
+    inbox, root, progress = (os.path.join(scratch, name) for name in ("anew", "anew-root", "anew-progress"))
+    monkeypatch.setattr(live, "checkpoint_root", lambda _: progress)
+    for name in ("leads", "ya_ads", "vk_ads"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{inbox}/{name}.parquet")
+    sessions = read_sessions(spark, folder)
+    late = F.to_date("visit_date") >= F.lit("2025-04-20")
+    sessions.filter(late).write.parquet(f"{inbox}/sessions-late.parquet")
+    streams = {
+        "mart": lambda: live.incremental_attribution(spark, inbox, root, target="anew_mart"),
+        "funnel": lambda: live.streaming_funnel(spark, inbox, root, target="anew_funnel"),
+        "p90": lambda: live.streaming_lag_p90(spark, inbox, root, target="anew_p90"),
+        "hourly": lambda: live.streaming_hourly_visits(spark, inbox, root, name="anew_hourly"),
+        "browsing": lambda: live.streaming_sessionization(spark, inbox, root, name="anew_visits"),
+        "spend": lambda: live.streaming_spend_totals(spark, inbox, root, name="anew_spend"),
+    }
+    for run in streams.values():
+        run()
+    os.rename(progress, f"{progress}-of-before")  # as if the folder had been emptied
+    sessions.filter(~late).write.parquet(f"{inbox}/sessions-early.parquet")
+    found = {name: run().collect() for name, run in streams.items()}
+    assert_same_rows(found["mart"], core.paid_click_attribution(spark, folder).collect())
+    assert_same_rows(found["funnel"], core.daily_funnel(spark, folder).collect())
+    assert_same_rows(found["p90"], core.won_lead_lag_p90(spark, folder).collect())
+    for name, sql in (("hourly", "streaming_hourly_visits"), ("browsing", "streaming_visit_sessionization"), ("spend", "streaming_spend_totals")):
+        assert_same_rows(found[name], duck_rows(folder, reference_sql(sql))[1])
+
+
 def test_state_store_rank_matches_batch_order(spark):
     # Made-up visits: ties at one instant, nulls in every ordering column and
     # sub-second times around a daylight-saving change of the session zone.

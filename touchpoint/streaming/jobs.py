@@ -25,7 +25,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import uuid
-import zlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,13 +68,22 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
     return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
-def log_root(spark: SparkSession, root: str) -> str:
-    """The folder for what streams record by batch id, one for each checkpoint folder.
+def log_root(spark: SparkSession, root: str, checkpoint: str) -> str:
+    """The folder for what a stream records by batch id.
 
-    Batch ids count from zero under a new checkpoint, and all input is read
-    again, so its records must not meet those of an older one.
+    It is named after a random id kept with the stream's progress. If the
+    progress is lost, batch ids count from zero again and all input is read
+    again; the id is then lost too, so old records never meet the new ones.
     """
-    return f"{root}/log-{zlib.crc32(checkpoint_root(spark).encode()):08x}"
+    path = f"{checkpoint}/log-id"
+    try:
+        kept = spark.read.text(path).first()
+    except AnalysisException:
+        kept = None
+    log_id = kept[0] if kept else uuid.uuid4().hex
+    if not kept:
+        spark.createDataFrame([(log_id,)], "value string").write.mode("overwrite").text(path)
+    return f"{root}/log-{log_id}"
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -169,7 +177,8 @@ class WinnerLog:
 
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
-        self.root = log_root(spark, root)
+        self.checkpoint = f"{checkpoint_root(spark)}/{name}_best_visits"
+        self.root = log_root(spark, root, self.checkpoint)
         self.table = f"{name}_winners_{self.root.rsplit('-', 1)[-1]}"
         self.changes = f"{self.root}/{name}_winner_changes"
 
@@ -226,8 +235,7 @@ def _run_winner_stream(spark: SparkSession, folder: str, root: str, name: str, p
             publish(log.compact())
 
     visits = stream_table(spark, folder, "sessions", max_files_per_trigger=max_files_per_trigger)
-    run_to_end(best_visit_updates(visits, paid_only), handle, f"{checkpoint_root(spark)}/{name}_best_visits",
-               output_mode="update")
+    run_to_end(best_visit_updates(visits, paid_only), handle, log.checkpoint, output_mode="update")
     winners = log.compact()
     if publish is not None:
         publish(winners)
@@ -277,14 +285,15 @@ def streaming_lag_p90(spark: SparkSession, folder: str, root: str, target: str =
     Visits update the any-visit winner log; leads are appended to a lead log
     by batch id; after both streams the figure is recomputed from the two.
     """
-    logs, lead_log = log_root(spark, root), f"{target}_leads"
+    lead_log = f"{target}_leads"
+    progress = f"{checkpoint_root(spark)}/{lead_log}"
+    logs = log_root(spark, root, progress)
 
     def handle_leads(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_versioned(logs, lead_log, batch_id))
 
     winners = _run_winner_stream(spark, folder, root, target, False, max_files_per_trigger, compact_every, None)
-    run_to_end(stream_table(spark, folder, "leads", max_files_per_trigger=max_files_per_trigger), handle_leads,
-               f"{checkpoint_root(spark)}/{target}_leads")
+    run_to_end(stream_table(spark, folder, "leads", max_files_per_trigger=max_files_per_trigger), handle_leads, progress)
     leads = spark.read.schema(TABLE_SCHEMAS["leads"]).parquet(f"{logs}/{lead_log}/batch-*")
     figure = lag.lag_cutoff(lag.lead_lag(attr.attach_lead(winners, leads)))
     publish_table(figure, target, root)
@@ -298,7 +307,8 @@ def streaming_hourly_visits(spark: SparkSession, folder: str, root: str, name: s
     Each batch appends (hour, source, medium, visitor) partial counts; the
     report sums them, so late rows count in their own hour.
     """
-    root = log_root(spark, root)
+    progress = f"{checkpoint_root(spark)}/{name}"
+    root = log_root(spark, root, progress)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy(
@@ -306,8 +316,7 @@ def streaming_hourly_visits(spark: SparkSession, folder: str, root: str, name: s
         ).agg(F.count(F.lit(1)).alias("visits"))
         partial.write.mode("overwrite").parquet(_versioned(root, name, batch_id))
 
-    run_to_end(stream_table(spark, folder, "sessions", max_files_per_trigger=max_files_per_trigger), handle,
-               f"{checkpoint_root(spark)}/{name}")
+    run_to_end(stream_table(spark, folder, "sessions", max_files_per_trigger=max_files_per_trigger), handle, progress)
     partials = spark.read.parquet(f"{root}/{name}/batch-*")
     per_visitor = partials.groupBy("window_start", "source", "medium", "visitor_id").agg(F.sum("visits").alias("visits"))
     return per_visitor.groupBy("window_start", "source", "medium").agg(
@@ -322,13 +331,13 @@ def streaming_sessionization(spark: SparkSession, folder: str, root: str, name:
     Each batch appends its distinct visit rows to a visit log; sessions are
     built from the log, so a late visit can still join or split a session.
     """
-    root = log_root(spark, root)
+    progress = f"{checkpoint_root(spark)}/{name}"
+    root = log_root(spark, root, progress)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.distinct().write.mode("overwrite").parquet(_versioned(root, name, batch_id))
 
-    run_to_end(stream_table(spark, folder, "sessions", max_files_per_trigger=max_files_per_trigger), handle,
-               f"{checkpoint_root(spark)}/{name}")
+    run_to_end(stream_table(spark, folder, "sessions", max_files_per_trigger=max_files_per_trigger), handle, progress)
     log = spark.read.schema(TABLE_SCHEMAS["sessions"]).parquet(f"{root}/{name}/batch-*")
     return browsing_sessions_batch(log, gap_minutes)
 
@@ -336,21 +345,20 @@ def streaming_sessionization(spark: SparkSession, folder: str, root: str, name:
 def streaming_spend_totals(spark: SparkSession, folder: str, root: str, name: str = "spend_log",
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Spend totals, spend days and first and last day per UTM key from both feed streams."""
-    base, root = checkpoint_root(spark), log_root(spark, root)
+    logs = []
     for feed in ("ya_ads", "vk_ads"):
         log = f"{name}_{feed}"
+        progress = f"{checkpoint_root(spark)}/{log}"
+        logs.append(f"{log_root(spark, root, progress)}/{log}")
 
-        def handle(batch: DataFrame, batch_id: int, log: str = log) -> None:
+        def handle(batch: DataFrame, batch_id: int, log: str = logs[-1]) -> None:
             partial = batch.groupBy(F.to_date("campaign_date").alias("day"), *fun.UTM_KEY).agg(
                 F.sum("daily_spent").alias("spent")
             )
-            partial.write.mode("overwrite").parquet(_versioned(root, log, batch_id))
+            partial.write.mode("overwrite").parquet(f"{log}/batch-{batch_id:012d}")
 
-        run_to_end(stream_table(spark, folder, feed, max_files_per_trigger=max_files_per_trigger), handle,
-                   f"{base}/{log}")
-    partials = spark.read.parquet(f"{root}/{name}_ya_ads/batch-*").unionByName(
-        spark.read.parquet(f"{root}/{name}_vk_ads/batch-*")
-    )
+        run_to_end(stream_table(spark, folder, feed, max_files_per_trigger=max_files_per_trigger), handle, progress)
+    partials = spark.read.parquet(*[f"{log}/batch-*" for log in logs])
     return partials.groupBy(*fun.UTM_KEY).agg(
         F.sum("spent").alias("total_spent"),
         F.count_distinct("day").alias("spend_days"),
