@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BATCH = 1000
-#: Size of the filter that ``possibly_among`` broadcasts: 8 MB, whatever the tables hold.
-FILTER_BITS = 1 << 26
+#: Size of the filter that ``possibly_among`` broadcasts: 2 MB, whatever the tables hold.
+FILTER_BITS = 1 << 24
 _BITMAP_BITS = 1 << 15
 
 
