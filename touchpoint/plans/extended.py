@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchpoint.functions.columns import exact_ratio, lag_micros
 from touchpoint.operators import attribution as attr
 from touchpoint.operators import funnel as fun
-from touchpoint.operators import acquisition, features, lag, leads as lead_ops, metrics, models, paths, quality, spend, touches, traffic
+from touchpoint.operators import acquisition, audience, budget, features, lag, leads as lead_ops, maturity, metrics, models, paths, quality, spend, touches, traffic
 from touchpoint.plans import core
 from touchpoint.sources.readers import read_ad_feeds, read_inputs, read_leads, read_sessions, table_path
 from touchpoint.sources.schemas import REQUIRED_COLUMNS
@@ -230,6 +230,16 @@ def closing_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return lead_ops.reason_breakdown(read_leads(spark, folder))
 
 
+def attribution_maturity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each visit day's attributed figures as they stood 0 to 28 days later."""
+    return maturity.funnel_by_age(read_sessions(spark, folder), read_leads(spark, folder))
+
+
+def campaign_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaigns that pay for clicks of the same visitors, UTM tags cleaned."""
+    return audience.audience_overlap(quality.clean_sessions_tags(read_sessions(spark, folder)))
+
+
 def lead_status_mix(spark: SparkSession, folder: str) -> DataFrame:
     """CRM stage mix of attributed leads per source."""
     return lead_ops.status_mix(core.paid_click_attribution(spark, folder))
@@ -338,7 +348,12 @@ def lead_win_propensity(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_response_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Per campaign, the log-log least-squares line of leads on daily spend."""
-    return models.response_curve(core.funded_campaign_mart(spark, folder))
+    return models.response_curve(core.funded_campaign_mart(spark, folder)).drop("current_cost")
+
+
+def budget_reallocation_plan(spark: SparkSession, folder: str, max_change: float = 2.0) -> DataFrame:
+    """The daily ad budget divided anew over the campaigns for the most expected leads."""
+    return budget.reallocate(models.response_curve(core.funded_campaign_mart(spark, folder)), max_change)
 
 
 def campaign_clustering(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,6 +366,11 @@ def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.revenue_forecast(core.daily_funnel(spark, folder))
 
 
+def revenue_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue forecast tested on the last 14 days, against a plain average."""
+    return maturity.forecast_backtest(read_sessions(spark, folder), read_leads(spark, folder))
+
+
 def lead_dedup_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
     """Each lead with the lead it duplicates (same visitor, one burst of requests)."""
     return models.merge_duplicate_leads(read_leads(spark, folder))
