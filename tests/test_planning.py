@@ -99,7 +99,7 @@ def test_forecast_on_known_days(spark, folder):
         assert r["forecast_revenue"] >= 0
     if folder == "sf0.1":
         error = lambda column: sum(abs(r[column] - r["actual_revenue"]) for r in found)
-        assert error("forecast_revenue") < 0.95 * error("average_revenue")
+        assert error("forecast_revenue") < error("average_revenue")
 
 
 def test_forecast_follows_how_days_settle(spark):

@@ -100,10 +100,11 @@ def forecast_backtest(sessions: DataFrame, leads: DataFrame, horizon: int = 14)
     """The revenue forecast for the last ``horizon`` days, made from what was known before them.
 
     Revenue of a day grows while leads arrive and shrinks when visitors come
-    back through a later click. Both are averaged per source and age over all
-    earlier days old enough to show them. A day's forecast adds up these
-    changes to the age it has reached when the visits end. Beside it stand the
-    day's actual revenue and the plain daily average of the source.
+    back through a later click. Both are taken per visitor, source and age, from
+    all earlier days old enough to show them. A day's forecast adds up these
+    changes to the age it has reached when the visits end, for as many visitors
+    as the source had on a day of the last known week. Beside it stand the day's
+    actual revenue and the plain daily average of the source.
     """
     day_of_visit = F.to_date("visit_date")
     cutoff, age = F.col("cutoff"), lambda day: F.date_diff(day, "day")
@@ -119,9 +120,12 @@ def forecast_backtest(sessions: DataFrame, leads: DataFrame, horizon: int = 14)
         total(credited & (F.col("lead_day") <= cutoff)).alias("known"),
         F.array(*[total((age(cutoff) == -ahead) & F.col("lost_on").isNull()) for ahead in range(1, horizon + 1)]).alias("actual"),
         F.array(*[total(came & (age("lead_day") == k)) - total(came & lost & (age("lost_on") == k)) for k in range(horizon)]).alias("change"),
+        F.array(*[F.count(F.when(age(cutoff) >= k, 1)) for k in range(horizon)]).alias("visitors"),
+        F.count(F.when(past & (age(cutoff) < 7), 1)).alias("recent"),
     )
     history = F.date_diff("cutoff", sessions.agg(F.min(day_of_visit)).scalar()) + 1
-    by_age = F.transform("change", lambda change, k: F.when(F.col("history") > k, change / (F.col("history") - k)).otherwise(0.0))
+    by_age = F.zip_with("change", "visitors", lambda change, visitors: F.when(visitors > 0, change / visitors).otherwise(0.0))
+    daily_visitors = F.col("recent") / F.least("history", F.lit(7))
     reached = F.slice("change", 1, horizon - F.col("place"))
     return (
         sources.filter(F.col("credited") > 0)
@@ -133,6 +137,6 @@ def forecast_backtest(sessions: DataFrame, leads: DataFrame, horizon: int = 14)
             F.date_add("cutoff", F.col("place") + 1).alias("visit_day"),
             "actual_revenue",
             (F.col("known") / F.col("history")).alias("average_revenue"),
-            F.greatest(F.lit(0.0), F.aggregate(reached, F.lit(0.0), lambda a, b: a + b)).alias("forecast_revenue"),
+            F.greatest(F.lit(0.0), daily_visitors * F.aggregate(reached, F.lit(0.0), lambda a, b: a + b)).alias("forecast_revenue"),
         )
     )
