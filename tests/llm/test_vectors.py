@@ -70,3 +70,11 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert embedding_duplicates.linked_vectors(empty).collect() == []
     assert nearest_vectors.nearest(empty, F.lit(True)).collect() == []
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    table = spark.createDataFrame(_vectors()[1] + [(400, [3.0, 4.0]), (420, [3.0, 4.0]), (440, [-4.0, 3.0]), (460, None), (480, [])], SCHEMA)
+    found = {r["vec_id"]: tuple(r)[1:] for r in embedding_duplicates.linked_vectors(table).where("vec_id >= 400").collect()}
+    assert found == {400: (1, 400, True), 420: (1, 400, False), **{i: (0, i, True) for i in (440, 460, 480)}}
+    near = nearest_vectors.nearest(table, F.col("vec_id") == 420).orderBy("rank").collect()
+    assert [tuple(r) for r in near] == [(420, 1, 400, 25.0), (420, 2, 440, 0.0)]

@@ -16,6 +16,8 @@ ROWS_PER_BATCH = 1000
 #: Size of the filter that ``possibly_among`` broadcasts: 2 MB, whatever the tables hold.
 FILTER_BITS = 1 << 24
 _BITMAP_BITS = 1 << 15
+#: Parts in which each group is ranked before its best rows meet.
+RANKED_PARTS = 256
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -75,9 +77,13 @@ def sample_per_group(rows: DataFrame, group: str, pick: str, most: int) -> DataF
 
     Of all rows only group and pick are shuffled; whole rows follow once they
     are few. ``group`` must have few values, as there are of languages or labels.
+    A group may hold nearly all rows, so it is first ranked in parts.
     """
     place = F.row_number().over(Window.partitionBy(group).orderBy(pick))
-    cuts = rows.select(group, pick).withColumn("_place", place).where(F.col("_place") <= most).groupBy(group).agg(F.max(pick).alias("_cut"))
+    place_in_part = F.row_number().over(Window.partitionBy(group, "_part").orderBy(pick))
+    parts = rows.select(group, pick, F.pmod(F.xxhash64(pick), F.lit(RANKED_PARTS)).alias("_part"))
+    fewer = parts.withColumn("_place", place_in_part).where(F.col("_place") <= most)
+    cuts = fewer.withColumn("_place", place).where(F.col("_place") <= most).groupBy(group).agg(F.max(pick).alias("_cut"))
     near = rows.join(F.broadcast(cuts), group).where(F.col(pick) <= F.col("_cut")).drop("_cut")
     return near.withColumn("_place", place).where(F.col("_place") <= most).drop("_place")
 

@@ -14,9 +14,9 @@ one per pair. Equal vectors are compared once. The number of comparisons
 still grows with the square of the number of distinct vectors, about two
 thirds of all pairs of blocks.
 
-Defined cases: vectors that are null, zero, of another length than most, or
-with null or non-finite components link with nothing; equal vectors link
-with each other; an empty table gives an empty result.
+Defined cases: vectors that are null, zero, or with null or non-finite
+components link with nothing; vectors of different lengths do not compare;
+equal vectors link with each other; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from touchpoint.llm.common import limit_batches, stored
 from touchpoint.llm.components import components
-from touchpoint.llm.vectors import usable, usual_length
+from touchpoint.llm.vectors import lengths, usable
 
 COSINE = 0.95
 PROJECTIONS = 24
@@ -86,9 +86,17 @@ def _block_rows(a: dict, b: dict, cosine: float) -> tuple[np.ndarray, np.ndarray
 
 def linked_vectors(vectors: DataFrame, row_id: str = "vec_id", column: str = "embedding", cosine: float = COSINE) -> DataFrame:
     """``row_id``, ``n_links``, ``component_id`` and ``kept`` for every row."""
+    own = F.col(row_id).cast("long")
+    alone = vectors.where(F.coalesce(F.size(column), F.lit(0)) <= 0)
+    found = alone.select(own.alias(row_id), F.lit(0).cast("long").alias("n_links"), own.alias("component_id"), F.lit(True).alias("kept"))
+    for length in lengths(vectors, column):
+        found = found.union(_linked(vectors.where(F.size(column) == length), length, row_id, column, cosine))
+    return found
+
+
+def _linked(vectors: DataFrame, length: int, row_id: str, column: str, cosine: float) -> DataFrame:
     spark = vectors.sparkSession
     limit_batches(spark, 10_000)
-    length = usual_length(vectors, column)
     reach = np.sqrt(2 - 2 * cosine)
     value = F.col(column).cast("array<double>")
     rows = vectors.select(F.col(row_id).cast("long").alias("id"), value.alias("vector"), F.xxhash64(value).alias("hash_a"), F.xxhash64(value, F.lit(1)).alias("hash_b"))

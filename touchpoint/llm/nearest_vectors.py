@@ -10,9 +10,10 @@ a query goes on while its leaves hold too few rows.
 Leaves meet their queries in blocks of bounded size, so one leaf with a
 large share of all vectors spreads over many tasks.
 
-Defined cases: vectors that are null, zero, of another length than most, or
-with null or non-finite components take no part; ties go to the smaller id;
-with fewer candidates than asked for, all are returned.
+Defined cases: vectors that are null, zero, or with null or non-finite
+components take no part; only vectors of the query's length are candidates;
+ties go to the smaller id; with fewer candidates than asked for, all are
+returned.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchpoint.llm.common import broadcast_model, limit_batches, model_of, stored
-from touchpoint.llm.vectors import usable, usual_length
+from touchpoint.llm.vectors import lengths, usable
 
 NEIGHBOURS = 20
 #: Rows the tree is fitted and calibrated on.
@@ -36,6 +37,7 @@ RECALL = 0.97
 BRANCHES = 8
 LEAF_ROWS = 1024
 BLOCK_ROWS = 4096
+RESULT = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass
@@ -139,16 +141,22 @@ def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.
 
 def nearest(vectors: DataFrame, is_query, row_id: str = "vec_id", column: str = "embedding", neighbours: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` (inner product) of each query's nearest rows."""
+    found = vectors.sparkSession.createDataFrame([], RESULT)
+    for length in lengths(vectors, column):
+        found = found.union(_nearest(vectors.where(F.size(column) == length), length, is_query, row_id, column, neighbours, recall))
+    return found
+
+
+def _nearest(vectors: DataFrame, length: int, is_query, row_id: str, column: str, neighbours: int, recall: float) -> DataFrame:
     spark = vectors.sparkSession
     limit_batches(spark, 10_000)
-    length = usual_length(vectors, column)
     rows = vectors.select(F.col(row_id).cast("long").alias("id"), F.coalesce(is_query, F.lit(False)).alias("asks"), F.col(column).cast("array<double>").alias("vector"))
     total = rows.count()
     share = min(1.0, SAMPLE_ROWS / max(total, 1))
     picked = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).select("vector").limit(SAMPLE_ROWS).toArrow()
     sample = usable(picked.column(0).combine_chunks(), length)[1] if picked.num_rows else np.zeros((0, length))
     if not len(sample):
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return spark.createDataFrame([], RESULT)
     tree = Tree(sample, int(LEAF_ROWS * len(sample) / total))
     visits = calibrated_visits(tree, sample, neighbours, recall)
     shared = broadcast_model(spark, tree)

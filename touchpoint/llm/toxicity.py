@@ -32,10 +32,10 @@ from touchpoint.llm.textbytes import Words, flat, slices
 
 #: Labelled texts per class in the index, chosen by a hash of their id.
 EXAMPLES = 3000
-#: Terms in the index at most: those with the highest chi-squared.
-TERMS = 2000
-#: Chi-squared and number of examples that a term needs.
-LEAST_CHI2, LEAST_EXAMPLES = 15.0, 3
+#: Terms in the index at most, which bounds its memory: those with the highest chi-squared.
+TERMS = 20_000
+#: Chi-squared (here at the 1% level) and number of examples that a term needs.
+LEAST_CHI2, LEAST_EXAMPLES = 6.63, 3
 NEIGHBOURS = 25
 BLOCK_EXAMPLES = 64
 #: Weight of the overall share of toxic texts beside the votes.

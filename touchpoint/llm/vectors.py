@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usual_length(vectors: DataFrame, column: str) -> int:
-    """The most common number of components; 0 for a table without vectors."""
-    lengths = vectors.where(F.size(column) > 0).groupBy(F.size(column).alias("length")).count()
-    first = lengths.orderBy(F.desc("count"), "length").first()
-    return first["length"] if first else 0
+def lengths(vectors: DataFrame, column: str) -> list[int]:
+    """The numbers of components that occur, of which a table of embeddings has few; vectors compare only within one."""
+    found = vectors.where(F.size(column) > 0).select(F.size(column).alias("length")).distinct().collect()
+    return sorted(row["length"] for row in found)
 
 
 def usable(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
