@@ -153,8 +153,9 @@ def learn(labelled: DataFrame, row_id: str = "doc_id", text: str = "text", label
         .orderBy(F.desc("chi2"), "term")
         .limit(TERMS)
     )
-    postings = found.join(F.broadcast(chosen), "term").toPandas()
-    people = sample.select("id", "toxic").toPandas()
+    # Arrow columns: as rows of Python objects, the postings would take many times their size.
+    postings = found.join(F.broadcast(chosen), "term").select("id", "term", "n", "examples").toArrow().to_pandas()
+    people = sample.select("id", "toxic").toArrow().to_pandas()
     if postings.empty:
         return share
     return _index(postings, people, share, sizes)
