@@ -100,7 +100,7 @@ def visits_before(leads: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     unique = distinct_leads(leads)
     keyed = unique.filter(F.col("visitor_id").isNotNull()).select("lead_id", "visitor_id", "created_at")
-    visits = sessions.distinct().join(keyed.select("visitor_id"), "visitor_id", "left_semi")
+    visits = sessions.join(keyed.select("visitor_id"), "visitor_id", "left_semi").distinct()
     instants = visits.groupBy("visitor_id", F.col("visit_date").alias("_pt")).agg(
         F.count(F.lit(1)).alias("_n"), F.count(F.when(is_paid("medium"), 1)).alias("_paid")
     )
