@@ -67,13 +67,24 @@ VK_ADS = [
 
 def write_edge_tables(spark, folder: str) -> None:
     """Write the four tables as Parquet under ``folder`` with declared schemas."""
-    sessions = [(v, ts(t), f"https://example.test/{v}", s, m, c, None) for v, t, s, m, c in SESSIONS]
-    leads = [(v, lid, amt, ts(t), r, fmt, st) for v, lid, amt, t, r, fmt, st in LEADS]
+    write_tables(spark, folder, SESSIONS, LEADS, YA_ADS, VK_ADS)
+
+
+def write_tables(spark, folder: str, sessions: list, leads: list, ya_ads: list, vk_ads: list) -> None:
+    """Write rows shaped as above; a visit may name its landing page as a sixth value."""
+    sessions = [
+        (v, ts(t), page[0] if page else f"https://example.test/{v}", s, m, c, None) for v, t, s, m, c, *page in sessions
+    ]
+    leads = [(v, lid, amt, ts(t), r, fmt, st) for v, lid, amt, t, r, fmt, st in leads]
 
     def ads(rows, base):
         return [(base + i, "campaign", s, m, c, None, ts(t), spent) for i, (t, s, m, c, spent) in enumerate(rows)]
 
-    spark.createDataFrame(sessions, SESSIONS_SCHEMA).coalesce(1).write.parquet(f"{folder}/sessions.parquet")
-    spark.createDataFrame(leads, LEADS_SCHEMA).coalesce(1).write.parquet(f"{folder}/leads.parquet")
-    spark.createDataFrame(ads(YA_ADS, 100), ADS_SCHEMA).coalesce(1).write.parquet(f"{folder}/ya_ads.parquet")
-    spark.createDataFrame(ads(VK_ADS, 200), ADS_SCHEMA).coalesce(1).write.parquet(f"{folder}/vk_ads.parquet")
+    tables = {
+        "sessions": (sessions, SESSIONS_SCHEMA),
+        "leads": (leads, LEADS_SCHEMA),
+        "ya_ads": (ads(ya_ads, 100), ADS_SCHEMA),
+        "vk_ads": (ads(vk_ads, 200), ADS_SCHEMA),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
