@@ -99,6 +99,14 @@ def test_encoding_equals_the_tokenizers_library():
         assert "".join(decoder.stream(ids)) == tokenizer().decode(expected, skip_special_tokens=False)
 
 
+def test_packed_ids_equal_the_tokenizers_library():
+    # Made-up texts: control characters, special tokens inside words, letters that change length in lower case.
+    texts = ["\x00a b\x7f", "x<|endoftext|>y z", "\x1ca\x1db", "ΑΣ ΟΔΟΣ İstanbul ẞ e\u0301", "don't I'LL 12ab__", "日本語 🙂👍🏽", "", prose(5, 300)]
+    ids_of, library = packing.WordIds(bpe.tokenizer_json()), tokenizer()
+    for text in texts:
+        assert ids_of(text) == packing.pack_ids(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_packed_sequences_hold_every_token_once(spark):
     docs = spark.createDataFrame([*enumerate(ODD_TEXTS), *[(100 + i, prose(i, 40 * i)) for i in range(60)]], SCHEMA).repartition(5)
     rows = packing.pack(docs).collect()

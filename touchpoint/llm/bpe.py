@@ -57,13 +57,18 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = iter(range(256, 512))
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+def lowered(word: str) -> str:
+    """A word composed and in lower case, letter by letter as the tokenizers library does it."""
+    return unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+
+
 class Memory(dict):
     """Results by key, made when first asked for; emptied when full."""
 
@@ -91,7 +96,7 @@ class Encoder:
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._pieces = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self._characters = str.maketrans(dict(enumerate(_byte_characters())))
+        self._characters = str.maketrans(dict(enumerate(byte_characters())))
         tokens = [t for t in self.ids if t not in self.special]
         #: Tokens inside a word, and at its end (without the suffix), with their ids.
         self.inner = {t: self.ids[t] for t in tokens if not t.endswith(self.suffix)}
@@ -190,8 +195,7 @@ class Encoder:
     def _word(self, word: str) -> tuple[int, ...]:
         if word in self.special:
             return (self.special[word],)
-        lowered = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        return tuple(i for piece in self._pieces(lowered) for i in self._piece[piece])
+        return tuple(i for piece in self._pieces(lowered(word)) for i in self._piece[piece])
 
     def runs(self, text: str | None, of: Memory | None = None) -> Iterator:
         """Ids of a text (or what ``of`` holds), one run for each stretch without white space or special tokens."""
@@ -214,7 +218,7 @@ class Decoder:
     def __init__(self, source: str):
         file = json.loads(source)
         names = {i: t for t, i in file["model"]["vocab"].items()} | {t["id"]: t["content"] for t in file["added_tokens"]}
-        byte_of = {c: b for b, c in enumerate(_byte_characters())}
+        byte_of = {c: b for b, c in enumerate(byte_characters())}
         suffix = file["model"]["end_of_word_suffix"] or ""
         special = {t["id"] for t in file["added_tokens"]}
         #: As the file says: without a decoder, vocabulary entries joined by spaces.

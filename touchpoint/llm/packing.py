@@ -15,6 +15,7 @@ table gives no sequence.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -23,11 +24,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchpoint.llm.bpe import tokenizer_json
+from touchpoint.llm.bpe import Memory, byte_characters, lowered, tokenizer_json
 from touchpoint.llm.common import broadcast_source, limit_batches, once_per_worker, stored
 
 WINDOW_TOKENS = 2048
@@ -46,7 +48,11 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 class WordIds:
-    """Ids of texts as little-endian bytes, by the tokenizers library, each distinct word encoded once."""
+    """Ids of texts as little-endian bytes, by the tokenizers library, each distinct word encoded once.
+
+    Words are prepared here as the tokenizer file says and go straight to the
+    library's model, at about a third of the cost of its whole encoding step.
+    """
 
     def __init__(self, source: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -55,25 +61,30 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield pack_ids(encoding.ids)
+        file = json.loads(source)
+        self.special = [t["content"] for t in file["added_tokens"]]
+        self._pieces = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self._characters = str.maketrans(dict(enumerate(byte_characters())))
+        self._tokenize = self.tokenizer.model.tokenize
+        self.known = Memory(self._word, MEMORY_WORDS)
+
+    def _whole(self, text: str) -> bytes:
+        return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _word(self, word: str) -> bytes:
+        if any(s in word for s in self.special):
+            return self._whole(word)
+        pieces = self._pieces(lowered(word))
+        if not (word.isascii() and word.isprintable()):  # these characters stand for their own bytes
+            pieces = [p.encode().decode("latin-1").translate(self._characters) for p in pieces]
+        return pack_ids([token.id for piece in pieces for token in self._tokenize(piece)])
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
         if _SPLIT_ALSO_AT.search(text):  # Python splits here, the tokenizer does not
-            return next(self._encode([text]))
-        words = text.split()
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) > MEMORY_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, words))
+            return self._whole(text)
+        return b"".join(map(self.known.__getitem__, text.split()))
 
 
 @dataclass
