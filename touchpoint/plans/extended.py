@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchpoint.functions.columns import exact_ratio, lag_micros
 from touchpoint.operators import attribution as attr
 from touchpoint.operators import funnel as fun
-from touchpoint.operators import acquisition, audience, budget, features, lag, leads as lead_ops, maturity, metrics, models, paths, quality, spend, touches, traffic
+from touchpoint.operators import acquisition, audience, budget, features, lag, leads as lead_ops, maturity, metrics, models, paths, quality, returns, spend, touches, traffic
 from touchpoint.plans import core
 from touchpoint.sources.readers import read_ad_feeds, read_inputs, read_leads, read_sessions, table_path
 from touchpoint.sources.schemas import REQUIRED_COLUMNS
@@ -356,6 +356,17 @@ def budget_reallocation_plan(spark: SparkSession, folder: str, max_change: float
     return budget.reallocate(models.response_curve(core.funded_campaign_mart(spark, folder)), max_change)
 
 
+def campaign_revenue_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """What each campaign will have earned once its open leads are closed."""
+    ledger = spend.spend_ledger(read_ad_feeds(spark, folder))
+    return returns.revenue_outlook(asof_last_paid_click(spark, folder), read_leads(spark, folder), ledger)
+
+
+def campaign_roi_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """How far chance alone could have moved each campaign's return on investment."""
+    return returns.roi_intervals(core.paid_click_attribution(spark, folder), core.funded_campaign_mart(spark, folder))
+
+
 def campaign_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign segments by spend, revenue, ROI and conversion (k-means, k = 4)."""
     return models.campaign_segments(campaign_unit_economics(spark, folder), campaign_conversion(spark, folder))
