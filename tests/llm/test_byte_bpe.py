@@ -29,6 +29,27 @@ def test_joined_halves_are_the_whole(library):
         assert encoder.join(encoder.merged(data[:cut]), encoder.merged(data[cut:])) == encoder.tokens(data) == encoder.merged(data)
 
 
+def test_short_pieces_merge_together_as_they_do_alone():
+    ranks, pick = byte_bpe.ranks_of(byte_bpe.rank_lines()), random.Random(8)
+    alone, together = byte_bpe.TreeEncoder(ranks), byte_bpe.ShortPieces(ranks)
+    letters = [b"ab", b"the ", b"aeinorst", bytes(range(256))]
+    pieces = [b"", b"\0", b"a\0", *[bytes(pick.choices(pick.choice(letters), k=pick.randint(1, byte_bpe.SHORT_BYTES))) for _ in range(3000)]]
+    ids, counts = together(pieces)
+    expected = [[ranks[t] for t in alone.merged(p)] for p in pieces]
+    assert counts.tolist() == [len(e) for e in expected] and ids.tolist() == [i for e in expected for i in e]
+
+
+def test_ids_stay_right_when_the_memory_of_pieces_is_emptied(library, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "MEMORY_PIECES", 5)
+    monkeypatch.setattr(byte_bpe, "PIECES_AT_ONCE", 3)
+    encoder = byte_bpe.TextEncoder((byte_bpe.rank_lines(), byte_bpe.split_pattern(byte_bpe.FIRST_PLANE), byte_bpe.split_pattern(0x10FFFF)))
+    texts = [t or "" for t in ODD_TEXTS]
+    for run in (texts, texts[::-1], ["", ""], texts):
+        ids, counts = encoder(run)
+        expected = [library.encode_ordinary(t) for t in run]
+        assert counts.tolist() == [len(e) for e in expected] and ids.tolist() == [i for e in expected for i in e]
+
+
 def test_ids_and_bytes_equal_the_library(spark, library):
     pick = random.Random(3)
     texts = ODD_TEXTS + ["".join(pick.choice("abcdeé '\n1漢😀") for _ in range(pick.randint(1, 300))) for _ in range(200)]

@@ -10,7 +10,8 @@ then the window grows to the left, or moves on to the right.
 
 A text is first split into words, numbers, signs and white space, and every
 piece is encoded by itself. Pieces repeat, so their ids are remembered up to a
-fixed number.
+fixed number. Most new pieces are short words: those of many texts are merged
+together, one join in each of them at a time, and only longer ones are halved.
 
 Decoding. The bytes of a sequence are those of its halves, one after the other.
 
@@ -25,7 +26,7 @@ import base64
 import os
 import re
 import sys
-from array import array
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -45,6 +46,11 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{s}{L}{N}]+|[{s}]+(?![^
 FIRST_PLANE = 0xFFFF
 #: Strings up to this many bytes are merged directly.
 LEAF_BYTES = 6
+#: Pieces up to this many bytes are merged many at once.
+SHORT_BYTES = 24
+#: Short pieces merged together, and characters of text encoded together, which bounds a worker's memory.
+PIECES_AT_ONCE = 10_000
+TEXT_AT_ONCE = 4_000_000
 #: Remembered pieces, and remembered windows, per worker process.
 MEMORY_PIECES = 600_000
 #: Ids that are decoded without halving them further.
@@ -128,30 +134,136 @@ class TreeEncoder:
         return [known] if known is not None else [self.ranks[t] for t in self.tokens(piece)]
 
 
+class ShortPieces:
+    """Ids of many short byte strings at once, each merged by the definition."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.none = max(ranks.values()) + 1
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        halves = ((ranks.get(t[:i]), ranks.get(t[i:]), rank) for t, rank in ranks.items() for i in range(1, len(t)))
+        pairs = np.array([(a * (self.none + 1) + b, rank) for a, b, rank in halves if a is not None and b is not None], np.int64).reshape(-1, 2)
+        pairs = pairs[np.argsort(pairs[:, 0])]
+        self.pairs, self.joined = np.append(pairs[:, 0], np.iinfo(np.int64).max), np.append(pairs[:, 1], self.none)
+        self.bytes_joined = self.rank(self.bytes[:, None], self.bytes)
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that two neighbours make, ``none`` if they make none."""
+        pair = left * (self.none + 1) + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.joined[at], self.none)
+
+    def __call__(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after the other, and how many each piece has."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        # A row for each piece, with a column that holds no token before it and one after it.
+        width = int(sizes.max(initial=1)) + 2
+        letters = np.array(pieces, f"S{width - 2}").view(np.uint8).reshape(len(pieces), width - 2)
+        column = np.arange(width)
+        left = (column > 0) & (column <= sizes[:, None])
+        tokens, ranks = np.full(left.shape, self.none), np.full(left.shape, self.none)
+        tokens[:, 1:-1] = np.where(left[:, 1:-1], self.bytes[letters], self.none)
+        ranks[:, 1:-2] = np.where(left[:, 2:-1], self.bytes_joined[letters[:, :-1], letters[:, 1:]], self.none)
+        before, after = np.tile(column - 1, (len(pieces), 1)), np.tile(column + 1, (len(pieces), 1))
+        rows = np.arange(len(pieces))
+        while len(rows):
+            at = ranks[rows].argmin(axis=1)
+            token = ranks[rows, at]
+            more = token < self.none
+            rows, at, token = rows[more], at[more], token[more]
+            taken = after[rows, at]
+            following, previous = after[rows, taken], before[rows, at]
+            tokens[rows, at], left[rows, taken], ranks[rows, taken] = token, False, self.none
+            after[rows, at], before[rows, following] = following, at
+            ranks[rows, at] = self.rank(token, tokens[rows, following])
+            ranks[rows, previous] = self.rank(tokens[rows, previous], token)
+        return tokens[left], left.sum(axis=1)
+
+
+class Numbers(dict):
+    """A number for every piece, in the order of their first sight; ``new`` lists those seen lately."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        number = self[piece] = len(self)
+        self.new.append(piece)
+        return number
+
+
 class TextEncoder:
-    """Ids of whole texts as packed 32-bit integers."""
+    """Ids of whole texts. Those of the pieces lie one after the other in ``ids``, and are found by the pieces' numbers."""
 
     def __init__(self, source: tuple[bytes, str, str]):
         lines, usual, full = source
         self.usual, self.full = re.compile(usual).findall, re.compile(full).findall
         self.beyond = re.compile(f"[^\0-{chr(FIRST_PLANE)}]").search
-        encoder = TreeEncoder(ranks_of(lines))
-        self.known = Memory(lambda piece: array("i", encoder.ids(piece.encode())).tobytes(), MEMORY_PIECES)
-
-    def __call__(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        split = self.full if self.beyond(text) else self.usual
-        return b"".join(map(self.known.__getitem__, split(text)))
+        self.ranks = ranks_of(lines)
+        self.long, self.short = TreeEncoder(self.ranks).ids, ShortPieces(self.ranks)
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers = Numbers()
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def learn(self, pieces: list[bytes]) -> None:
+        """Append the ids of new pieces."""
+        parts, sizes = [self.ids], []
+        for first in range(0, len(pieces), PIECES_AT_ONCE):
+            part = pieces[first : first + PIECES_AT_ONCE]
+            # A whole piece that is itself a token stays one, whatever its merges.
+            alone = {i: [self.ranks[p]] if p in self.ranks else self.long(p) for i, p in enumerate(part) if len(p) > SHORT_BYTES or p in self.ranks}
+            ids, counts = self.short([b"" if i in alone else p for i, p in enumerate(part)])
+            if alone:
+                places = np.repeat(np.cumsum(counts)[list(alone)], [len(x) for x in alone.values()])
+                ids = np.insert(ids, places, [i for x in alone.values() for i in x])
+                counts[list(alone)] = [len(x) for x in alone.values()]
+            parts.append(ids.astype(np.int32))
+            sizes.append(counts)
+        if sizes:
+            self.ids = np.concatenate(parts)
+            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes)))
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after the other, and how many each text has."""
+        if len(self.numbers) >= MEMORY_PIECES:
+            self.forget()
+        number = self.numbers.__getitem__
+        split = ((self.full if self.beyond(t) else self.usual)(t) for t in texts)
+        found = [np.fromiter(map(number, pieces), np.int64, len(pieces)) for pieces in split]
+        new, self.numbers.new = self.numbers.new, []
+        self.learn([piece.encode() for piece in new])
+        pieces = np.concatenate(found)
+        starts = self.ends[pieces]
+        counts = self.ends[pieces + 1] - starts
+        ends = np.append(0, np.cumsum(counts))
+        ids = self.ids[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.cumsum([0, *map(len, found)])])
+
+
+def _together(texts: list[str]) -> Iterator[list[str]]:
+    """Runs of texts of at most ``TEXT_AT_ONCE`` characters; a longer text alone."""
+    run, size = [], 0
+    for text in texts:
+        if run and size + len(text) > TEXT_AT_ONCE:
+            yield run
+            run, size = [], 0
+        run.append(text)
+        size += len(text)
+    if run:
+        yield run
 
 
 class TreeDecoder:
     def __init__(self, lines: bytes):
-        self.token = {rank: token for token, rank in ranks_of(lines).items()}.__getitem__
+        ranks = ranks_of(lines)
+        self.tokens = np.full(max(ranks.values()) + 1, None)
+        self.tokens[list(ranks.values())] = list(ranks)
 
     def __call__(self, ids: np.ndarray) -> bytes:
         if len(ids) <= LEAF_IDS:
-            return b"".join(map(self.token, ids.tolist()))
+            return b"".join(self.tokens[ids.view(np.uint32)].tolist())
         half = len(ids) // 2
         return self(ids[:half]) + self(ids[half:])
 
@@ -176,9 +288,9 @@ def encode(docs: DataFrame, text: str = "text", ids: str = "ids", path: str | No
 
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = once_per_worker(source, TextEncoder)
-        found = [encoder(t.as_py()) for t in texts]
-        offsets = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        found = [encoder(run) for run in _together([t.as_py() or "" for t in texts])]
+        ids, counts = map(np.concatenate, zip((np.zeros(0, np.int32), np.zeros(1, np.int64)), *found))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(ids))
 
     return _with_column(docs, text, ids, ArrayType(IntegerType()), encoded)
 
