@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from touchpoint.functions.columns import WON_STATUS, is_paid, lag_micros
 from touchpoint.operators import asof
 from touchpoint.operators.quality import distinct_leads
+from touchpoint.operators.sizing import visits_of
 
 
 def format_revenue(leads: DataFrame, won_status: int = WON_STATUS) -> DataFrame:
@@ -100,7 +101,7 @@ def visits_before(leads: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     unique = distinct_leads(leads)
     keyed = unique.filter(F.col("visitor_id").isNotNull()).select("lead_id", "visitor_id", "created_at")
-    visits = sessions.join(keyed.select("visitor_id"), "visitor_id", "left_semi").distinct()
+    visits = visits_of(sessions, keyed.select("visitor_id")).distinct()
     instants = visits.groupBy("visitor_id", F.col("visit_date").alias("_pt")).agg(
         F.count(F.lit(1)).alias("_n"), F.count(F.when(is_paid("medium"), 1)).alias("_paid")
     )
