@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from touchpoint.functions.columns import is_paid, lag_micros, page_path
 from touchpoint.operators import asof
 from touchpoint.operators.quality import distinct_leads
+from touchpoint.operators.sizing import visits_of
 from touchpoint.operators.touches import latest_visits
 
 #: Each count with the value whose first sightings it adds up.
@@ -41,7 +42,7 @@ def lead_features(leads: DataFrame, sessions: DataFrame) -> DataFrame:
     unique = distinct_leads(leads).select("lead_id", "visitor_id", "created_at")
     asks = unique.filter(F.col("visitor_id").isNotNull()).select("visitor_id", F.col("lead_id").alias("_qid"), F.col("created_at").alias("_qt"))
     visits = (
-        sessions.join(asks.select("visitor_id"), "visitor_id", "left_semi")
+        visits_of(sessions, asks.select("visitor_id"))
         .distinct()
         .withColumns({"_pt": F.col("visit_date"), "day": F.to_date("visit_date"), "page": page_path("landing_page")})
     )
