@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from touchpoint.operators import sizing
+from touchpoint.operators import quality, sizing, traffic
 from touchpoint.sources.schemas import SESSIONS_SCHEMA
 
 START = dt.datetime(2025, 3, 1)
@@ -24,6 +24,16 @@ def visits(spark):
     return spark.createDataFrame(rows + rows[:50], SESSIONS_SCHEMA)
 
 
+def test_large_tables_are_grouped_in_more_tasks(visits, monkeypatch):
+    usual = sorted(map(tuple, quality.duplicate_rows_per_day(visits).collect()))
+    log = sorted(map(str, traffic.visit_log(visits).collect()))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 30)
+    assert sizing.tasks_for(visits) == 32
+    assert traffic.visit_log(visits).rdd.getNumPartitions() == 32
+    assert sorted(map(str, traffic.visit_log(visits).collect())) == log
+    assert sorted(map(tuple, quality.duplicate_rows_per_day(visits).collect())) == usual
+
+
 def test_visits_of_wanted_visitors(spark, visits):
     wanted = spark.createDataFrame([("a",), ("a",), (None,), ("unknown",)], "visitor_id string")
     found = sizing.visits_of(visits, wanted)
