@@ -39,3 +39,9 @@ def test_visits_of_wanted_visitors(spark, visits):
     found = sizing.visits_of(visits, wanted)
     assert found.columns == visits.columns
     assert sorted(map(str, found.collect())) == sorted(map(str, visits.filter("visitor_id = 'a'").collect()))
+
+
+def test_repeats_in_large_tables_are_counted_in_more_tasks(visits, monkeypatch, capsys):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 30)
+    quality.duplicate_rows_per_day(visits).explain()
+    assert ", 32)" in capsys.readouterr().out
