@@ -7,8 +7,8 @@ import random
 
 import pytest
 
-from touchpoint.operators import quality, sizing, traffic
-from touchpoint.sources.schemas import SESSIONS_SCHEMA
+from touchpoint.operators import features, quality, sizing, traffic
+from touchpoint.sources.schemas import LEADS_SCHEMA, SESSIONS_SCHEMA
 
 START = dt.datetime(2025, 3, 1)
 
@@ -45,3 +45,14 @@ def test_repeats_in_large_tables_are_counted_in_more_tasks(visits, monkeypatch,
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 30)
     quality.duplicate_rows_per_day(visits).explain()
     assert ", 32)" in capsys.readouterr().out
+
+
+def test_lead_features_of_large_tables_take_more_tasks(spark, visits, monkeypatch, capsys):
+    rows = [(v, str(i), 10, START + dt.timedelta(days=i % 6), None, None, 142) for i, v in enumerate(["busy", "a", "b", "busy", None, "unknown"])]
+    leads = spark.createDataFrame(rows, LEADS_SCHEMA)
+    usual = sorted(map(str, features.lead_features(leads, visits).collect()))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 30)
+    many = features.lead_features(leads, visits)
+    assert sorted(map(str, many.collect())) == usual
+    many.explain()
+    assert ", 32)" in capsys.readouterr().out

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchpoint.functions.columns import is_paid, lag_micros, page_path
 from touchpoint.operators import asof
 from touchpoint.operators.quality import distinct_leads
-from touchpoint.operators.sizing import visits_of
+from touchpoint.operators.sizing import dealt_out, tasks_for, visits_of
 from touchpoint.operators.touches import latest_visits
 
 #: Each count with the value whose first sightings it adds up.
@@ -41,17 +41,18 @@ def lead_features(leads: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     unique = distinct_leads(leads).select("lead_id", "visitor_id", "created_at")
     asks = unique.filter(F.col("visitor_id").isNotNull()).select("visitor_id", F.col("lead_id").alias("_qid"), F.col("created_at").alias("_qt"))
+    tasks = tasks_for(sessions)
     visits = (
-        visits_of(sessions, asks.select("visitor_id"))
+        dealt_out(visits_of(sessions, asks.select("visitor_id")), tasks, "visitor_id")
         .distinct()
         .withColumns({"_pt": F.col("visit_date"), "day": F.to_date("visit_date"), "page": page_path("landing_page")})
     )
-    counts = asof.running_totals(_sightings(visits), asks, "visitor_id", COUNTS, carry=["_qid"])
+    counts = asof.running_totals(_sightings(visits), asks, "visitor_id", COUNTS, carry=["_qid"], tasks=tasks)
     just_before = asks.withColumn("_qt", F.col("_qt") - F.expr("INTERVAL 1 MICROSECOND"))
     created = asks.groupBy("visitor_id", F.col("_qt").alias("_pt")).agg(F.count("*").alias("earlier_leads"))
-    earlier = asof.running_totals(created, just_before, "visitor_id", ["earlier_leads"], carry=["_qid"])
+    earlier = asof.running_totals(created, just_before, "visitor_id", ["earlier_leads"], carry=["_qid"], tasks=tasks)
     first = visits.groupBy("visitor_id").agg(F.min(F.struct("_pt", F.col("source").isNull().alias("no_source"), "source")).alias("first"))
-    last = latest_visits(visits.select("visitor_id", "_pt", "source", "medium", "campaign"), asks).withColumnRenamed("_point", "last")
+    last = latest_visits(visits.select("visitor_id", "_pt", "source", "medium", "campaign"), asks, tasks).withColumnRenamed("_point", "last")
 
     rows = unique.join(counts.join(earlier, "_qid").join(last, "_qid").withColumnRenamed("_qid", "lead_id"), "lead_id", "left").join(first, "visitor_id", "left")
     known = F.col("first._pt") <= F.col("created_at")
