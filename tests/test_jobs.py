@@ -106,6 +106,24 @@ def test_visitor_merge_is_idempotent_and_exact(spark, scratch):
     assert sorted(map(tuple, twice), key=repr) == sorted(map(tuple, expected), key=repr)
 
 
+def test_visitor_merge_writes_only_the_visitors_of_its_batch(spark, scratch):
+    folder = data_folder("sf0.001")
+    sessions, leads = read_sessions(spark, folder), read_leads(spark, folder)
+    name, root = "visitor_merge_changes", os.path.join(scratch, "jobs-merge-changes")
+    days = [F.to_date("visit_date") < "2025-04-29", F.to_date("visit_date") == "2025-04-29", F.to_date("visit_date") > "2025-04-29"]
+    sizes = []
+    for day in days:
+        before = set(os.listdir(f"{root}/{name}")) if os.path.exists(f"{root}/{name}") else set()
+        merge_visitor_batch(spark, name, root, sessions.filter(day), leads if not before else leads.limit(0), leads, compact_every=2)
+        written = sorted(set(os.listdir(f"{root}/{name}")) - before)
+        sizes.append(sorted(spark.read.parquet(f"{root}/{name}/{folder}").count() for folder in written))
+    expected = attr.last_paid_click(sessions, leads).collect()
+    touched = [attr.credited_visits(sessions.filter(day)).count() for day in days]
+    # The third merge also writes the whole mart as one.
+    assert sizes[1:] == [[touched[1]], [touched[2], len(expected)]]
+    assert sorted(map(tuple, spark.read.table(name).collect()), key=repr) == sorted(map(tuple, expected), key=repr)
+
+
 def test_partition_refresh_keeps_untouched_days(spark, scratch):
     folder = data_folder("sf0.001")
     sessions, leads = read_sessions(spark, folder), read_leads(spark, folder)

@@ -9,20 +9,24 @@
 * ``merge_visitor_batch`` merges a batch of new visits and leads into the
   stored visitor mart keyed by visitor_id. Only visitors touched by the batch
   are recomputed (their stored winning visit against the batch's visits, then
-  their leads); all other rows are carried over unchanged. Merging the same
-  batch twice gives the same mart.
+  their leads) and written; the mart is a view of each visitor's newest row.
+  Merging the same batch twice gives the same mart.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchpoint.operators import attribution as attr
 from touchpoint.operators import funnel as fun
 from touchpoint.operators.ranking import first_per_group
+from touchpoint.operators.sizing import visits_of
 from touchpoint.sources.schemas import MART_SCHEMA
-from touchpoint.sources.tables import new_version_path, publish_table, table_exists
+from touchpoint.sources.tables import new_version_path, table_exists
 
 FUNNEL_VALUE_COLUMNS = ["utm_source", "utm_medium", "utm_campaign", "visitors_count", "leads_count",
                         "purchases_count", "revenue"]
@@ -64,6 +68,28 @@ def refresh_daily_funnel(spark: SparkSession, sessions: DataFrame, leads: DataFr
     return sorted(days)
 
 
+#: Rows of the visitor mart with the number of the merge that wrote them.
+MERGED_SCHEMA = T.StructType([*MART_SCHEMA.fields, T.StructField("merge", T.LongType())])
+
+
+def _merges(spark: SparkSession, name: str) -> list[str]:
+    """The folders that make up visitor mart ``name``, oldest merge first."""
+    if not table_exists(spark, name):
+        return []
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return properties["merges"].split(",")
+
+
+def _publish_merges(spark: SparkSession, name: str, root: str, merges: list[str]) -> None:
+    """Point the view ``name`` at the newest row of each visitor in ``merges``."""
+    columns = ", ".join(MART_SCHEMA.names)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('merges' = '{','.join(merges)}') AS SELECT {columns} FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY visitor_id ORDER BY merge DESC) AS newest "
+        f"FROM parquet.`{root}/{name}/{{{','.join(merges)}}}`) WHERE newest = 1"
+    )
+
+
 def merge_visitor_batch(
     spark: SparkSession,
     name: str,
@@ -71,33 +97,52 @@ def merge_visitor_batch(
     batch_sessions: DataFrame,
     new_leads: DataFrame,
     all_leads: DataFrame,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Merge one batch into visitor mart ``name`` and publish the new version.
 
     ``all_leads`` holds every lead received so far, ``new_leads`` the ones
-    that arrived with this batch.
+    that arrived with this batch. Only the visitors of the batch are written;
+    after ``compact_every`` merges the whole mart is written as one.
     """
-    batch_winners = attr.credited_visits(batch_sessions)
+    batch_winners = attr.credited_visits(batch_sessions).checkpoint()
     touched = (
         batch_winners.select("visitor_id")
         .unionByName(new_leads.filter(F.col("visitor_id").isNotNull()).select("visitor_id"))
         .distinct()
     )
-    if table_exists(spark, name):
-        stored = spark.read.table(name)
+    merges = _merges(spark, name)
+    if merges:
+        stored = spark.read.schema(MERGED_SCHEMA).parquet(*[f"{root}/{name}/{m}" for m in merges])
     else:
-        stored = spark.createDataFrame([], MART_SCHEMA)
-    stored_winners = stored.select(
-        "visitor_id",
-        "visit_date",
-        F.col("utm_source").alias("source"),
-        F.col("utm_medium").alias("medium"),
-        F.col("utm_campaign").alias("campaign"),
-    ).join(touched, "visitor_id", "left_semi")
+        stored = spark.createDataFrame([], MERGED_SCHEMA)
+    stored_winners = first_per_group(
+        visits_of(
+            stored.select(
+                "visitor_id",
+                "visit_date",
+                F.col("utm_source").alias("source"),
+                F.col("utm_medium").alias("medium"),
+                F.col("utm_campaign").alias("campaign"),
+                "merge",
+            ),
+            touched,
+        ),
+        ["visitor_id"],
+        [F.col("merge").desc()],
+    ).drop("merge")
     winners = first_per_group(stored_winners.unionByName(batch_winners), ["visitor_id"], attr.visit_order(True))
-    recomputed = attr.attach_lead(winners, all_leads.join(touched, "visitor_id", "left_semi"))
-    kept = stored.join(touched, "visitor_id", "left_anti")
-    merged = kept.unionByName(recomputed)
-    publish_table(merged, name, root)
+    recomputed = attr.attach_lead(winners, visits_of(all_leads, touched))
+    number = int(merges[-1].split("-")[1]) + 1 if merges else 0
+    merges.append(_write_merge(recomputed, name, root, number))
+    _publish_merges(spark, name, root, merges)
+    if len(merges) > compact_every:
+        _publish_merges(spark, name, root, [_write_merge(spark.read.table(name), name, root, number)])
     return spark.read.table(name)
 
+
+def _write_merge(rows: DataFrame, name: str, root: str, number: int) -> str:
+    """Write mart rows under the number of their merge; return the folder's name."""
+    folder = f"merge-{number}-{uuid.uuid4().hex}"
+    rows.select(*MART_SCHEMA.names, F.lit(number).cast("long").alias("merge")).write.parquet(f"{root}/{name}/{folder}")
+    return folder
