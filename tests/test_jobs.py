@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -15,6 +16,7 @@ from touchpoint.operators import funnel as fun
 from touchpoint.plans import core, jobs
 from touchpoint.plans.incremental import merge_visitor_batch, refresh_daily_funnel
 from touchpoint.sources.readers import read_leads, read_sessions
+from touchpoint.sources.schemas import LEADS_SCHEMA, SESSIONS_SCHEMA
 from touchpoint.sources.tables import publish_table, publish_together, table_exists, table_location, write_version
 
 SF = "sf0.01"
@@ -107,20 +109,20 @@ def test_visitor_merge_is_idempotent_and_exact(spark, scratch):
 
 
 def test_visitor_merge_writes_only_the_visitors_of_its_batch(spark, scratch):
-    folder = data_folder("sf0.001")
-    sessions, leads = read_sessions(spark, folder), read_leads(spark, folder)
+    # Made-up visits: "a" and "b" on the first day, "b" again on the second, "c" and an unpaid one of "a" on the third.
+    visits = [("a", 1, "cpc"), ("b", 1, "cpc"), ("b", 2, "cpm"), ("c", 3, "cpc"), ("a", 3, "organic")]
+    sessions = spark.createDataFrame([(v, dt.datetime(2025, 4, day), "/", "vk", medium, None, None) for v, day, medium in visits], SESSIONS_SCHEMA)
+    leads = spark.createDataFrame([("b", "1", 10, dt.datetime(2025, 4, 1, 9), None, None, 142), ("c", "2", 20, dt.datetime(2025, 4, 5), None, None, 142)], LEADS_SCHEMA)
     name, root = "visitor_merge_changes", os.path.join(scratch, "jobs-merge-changes")
-    days = [F.to_date("visit_date") < "2025-04-29", F.to_date("visit_date") == "2025-04-29", F.to_date("visit_date") > "2025-04-29"]
-    sizes = []
-    for day in days:
-        before = set(os.listdir(f"{root}/{name}")) if os.path.exists(f"{root}/{name}") else set()
-        merge_visitor_batch(spark, name, root, sessions.filter(day), leads if not before else leads.limit(0), leads, compact_every=2)
-        written = sorted(set(os.listdir(f"{root}/{name}")) - before)
-        sizes.append(sorted(spark.read.parquet(f"{root}/{name}/{folder}").count() for folder in written))
-    expected = attr.last_paid_click(sessions, leads).collect()
-    touched = [attr.credited_visits(sessions.filter(day)).count() for day in days]
+    seen, written = set(), []
+    for day in (1, 2, 3):
+        merge_visitor_batch(spark, name, root, sessions.filter(F.dayofmonth("visit_date") == day), leads.limit(0), leads, compact_every=2)
+        new = set(os.listdir(f"{root}/{name}")) - seen
+        written.append(sorted("".join(sorted(r["visitor_id"] for r in spark.read.parquet(f"{root}/{name}/{folder}").collect())) for folder in new))
+        seen |= new
     # The third merge also writes the whole mart as one.
-    assert sizes[1:] == [[touched[1]], [touched[2], len(expected)]]
+    assert written == [["ab"], ["b"], ["abc", "c"]]
+    expected = attr.last_paid_click(sessions, leads).collect()
     assert sorted(map(tuple, spark.read.table(name).collect()), key=repr) == sorted(map(tuple, expected), key=repr)
 
 
