@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -168,6 +169,25 @@ def test_classifiers_on_odd_and_unlabelled_rows(spark):
     assert {r["found_score"] for r in toxicity.score(docs, index, prefix="found_").collect()} == {0.0}
 
 
+def test_nearest_examples_are_exact_and_few_are_compared_exactly(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON_TERMS", 12)
+    docs = [(i, " ".join(random.Random(i).choices(WORDS[:24] if i % 2 else WORDS[12:], k=30)), i % 2) for i in range(600)]
+    index = toxicity.learn(spark.createDataFrame(docs, f"{SCHEMA}, toxic int"))
+    assert len(index.terms) > 12
+    examples = np.zeros((len(index.ids), len(index.terms)))
+    examples[np.repeat(np.arange(len(index.ids)), np.diff(index.starts)), index.term] = index.weight
+    texts = np.random.default_rng(1).random((40, len(index.terms))) * (np.random.default_rng(2).random((40, len(index.terms))) < 0.5)
+    texts /= np.linalg.norm(texts, axis=1)[:, None]
+    compared, exact = [], toxicity.Index._cosines
+    monkeypatch.setattr(toxicity.Index, "_cosines", lambda self, row, *rest: compared.append(len(row)) or exact(self, row, *rest))
+    row, term = np.nonzero(texts)
+    near, found, cosine = index.nearest(row, term, texts[row, term], len(texts))
+    expected = np.sort(texts @ examples.T, axis=1)[:, ::-1][:, : toxicity.NEIGHBOURS]
+    assert np.allclose(cosine.reshape(expected.shape), expected, rtol=1e-12)
+    assert np.allclose((texts[near] * examples[found]).sum(axis=1), cosine, rtol=1e-12)
+    assert sum(compared) < 1.1 * expected.size
+
+
 @pytest.mark.parametrize("rows", ["odd", "none"])
 def test_pipeline_stages_on_odd_and_empty_tables(spark, tmp_path, rows):
     folder = data_folder("odd")

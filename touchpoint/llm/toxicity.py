@@ -1,12 +1,12 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
 Words and the beginnings of words are terms. A bounded sample of labelled
-texts per class is indexed by the terms that tell the classes apart. The
-inverted index is cut into blocks of examples, each term with its largest
-weight per block; these bounds show which blocks can hold a near example,
-and all others are skipped without changing the result. The nearest
-examples vote by cosine, corrected for how much rarer toxic texts are than
-their share of the sample, and the nearest one is given as evidence.
+texts per class is indexed by the terms that tell the classes apart. Many
+texts are compared with all examples at once in single precision; its error
+is bounded, so exact cosines are needed only for the examples that can be
+among the nearest, and the result is exact. The nearest examples vote by
+cosine, corrected for how much rarer toxic texts are than their share of the
+sample, and the nearest one is given as evidence.
 
 Texts are scored whole where they lie; only the index travels, and its size
 is bounded by ``EXAMPLES`` and ``TERMS``.
@@ -37,7 +37,10 @@ TERMS = 20_000
 #: Chi-squared (here at the 1% level) and number of examples that a term needs.
 LEAST_CHI2, LEAST_EXAMPLES = 6.63, 3
 NEIGHBOURS = 25
-BLOCK_EXAMPLES = 64
+#: Terms whose weights in all examples are kept as a matrix: 12 MB.
+COMMON_TERMS = 512
+#: Texts compared with the examples at once, and pairs of them whose exact cosine is found at once.
+ROWS, PAIRS = 128, 10_000
 #: Weight of the overall share of toxic texts beside the votes.
 PRIOR_WEIGHT = 0.05
 #: Beginnings of words, in bytes, that count as terms of their own.
@@ -73,51 +76,78 @@ def _terms(data: np.ndarray, offsets: np.ndarray, known: np.ndarray | None = Non
 
 @dataclass
 class Index:
-    """Postings by term and block of examples, with the largest weight in each."""
+    """Weights of the examples' terms: by example, by term, and as a matrix for the commonest terms."""
 
     terms: np.ndarray
     idf: np.ndarray
-    starts: np.ndarray  # [term, block]: where its postings begin
-    ends: np.ndarray
-    most: np.ndarray  # [term, block]: largest weight
-    example: np.ndarray
+    starts: np.ndarray  # [example]: where its terms begin, and the end
+    term: np.ndarray
     weight: np.ndarray
+    common: np.ndarray  # [common term, example]: weight, in single precision
+    place: np.ndarray  # [term]: its row in ``common``, or -1
+    rare_starts: np.ndarray  # [term]: where its examples begin, and the end; none for common terms
+    rare_example: np.ndarray
+    rare_weight: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     vote: np.ndarray  # per class
     share: float
     share_without_terms: float
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their exact cosines."""
-        bound = weights @ self.most[terms]
-        order = np.argsort(-bound, kind="stable")
-        ahead = max(1, NEIGHBOURS // BLOCK_EXAMPLES + 1)
-        examples, cosines = self._cosines(terms, weights, order[:ahead])
-        least = np.partition(cosines, len(cosines) - NEIGHBOURS)[len(cosines) - NEIGHBOURS] if len(cosines) >= NEIGHBOURS else 0.0
-        rest = order[ahead:]
-        rest = rest[bound[rest] > max(least, 0.0)]
-        if len(rest):
-            more = self._cosines(terms, weights, rest)
-            examples, cosines = np.r_[examples, more[0]], np.r_[cosines, more[1]]
-        first = np.lexsort((examples, -cosines))[:NEIGHBOURS]
-        return examples[first], cosines[first]
-
-    def _cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts, ends = self.starts[np.ix_(terms, blocks)].ravel(), self.ends[np.ix_(terms, blocks)].ravel()
-        sizes = ends - starts
-        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        sums = np.bincount(self.example[at], np.repeat(np.repeat(weights, len(blocks)), sizes) * self.weight[at])
-        found = np.flatnonzero(sums)
-        return found, sums[found]
-
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, int | None, float]:
-        """Toxicity, and the nearest example with its cosine."""
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        examples, cosines = self.nearest(terms, weights / np.linalg.norm(weights))
-        votes = cosines * self.vote[self.toxic[examples]]
-        score = (votes[self.toxic[examples] == 1].sum() + PRIOR_WEIGHT * self.share) / (votes.sum() + PRIOR_WEIGHT)
-        return float(min(1.0, score)), int(self.ids[examples[0]]), float(min(1.0, cosines[0]))
+    def _rough(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
+        """Cosines of all rows with all examples in single precision."""
+        common = self.place[term] >= 0
+        weights = np.zeros((rows, len(self.common)), np.float32)
+        weights[row[common], self.place[term[common]]] = weight[common]
+        cosines = weights @ self.common
+        row, term, weight = row[~common], term[~common], weight[~common]
+        at, of = _runs(self.rare_starts[term], self.rare_starts[term + 1])
+        np.add.at(cosines.reshape(-1), row[of] * len(self.ids) + self.rare_example[at], (weight[of] * self.rare_weight[at]).astype(np.float32))
+        return cosines
+
+    def _cosines(self, row: np.ndarray, example: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Exact cosines of pairs of a row and an example."""
+        found = []
+        for first in range(0, len(row), PAIRS):
+            pairs = slice(first, first + PAIRS)
+            at, of = _runs(self.starts[example[pairs]], self.starts[example[pairs] + 1])
+            found.append(np.bincount(of, weights[row[pairs][of], self.term[at]] * self.weight[at]))
+        return np.concatenate(found)
+
+    def nearest(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, example and exact cosine of the nearest examples of each row, nearest first."""
+        rough = self._rough(row, term, weight, rows)
+        last = max(0, len(self.ids) - NEIGHBOURS)
+        # Sums of n positive products differ from the exact ones by less than this part of them.
+        error = (np.bincount(row, minlength=rows) + 4) * 2.0**-22
+        least = np.partition(rough, last, axis=1)[:, last] * (1 - error)
+        near, example = np.nonzero((rough >= least.astype(np.float32)[:, None]) & (rough > 0))
+        weights = np.zeros((rows, len(self.terms)))
+        weights[row, term] = weight
+        cosine = self._cosines(near, example, weights)
+        order = np.lexsort((example, -cosine, near))
+        near, example, cosine = near[order], example[order], cosine[order]
+        first = np.arange(len(near)) - np.searchsorted(near, near) < NEIGHBOURS
+        return near[first], example[first], cosine[first]
+
+    def scores(self, row: np.ndarray, term: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Toxicity of rows numbered from 0, each with a term at least, and the nearest example with its cosine."""
+        rows = row[-1] + 1
+        weight = (1 + np.log(count)) * self.idf[term]
+        weight /= np.sqrt(np.bincount(row, weight**2))[row]
+        near, example, cosine = self.nearest(row, term, weight, rows)
+        toxic = self.toxic[example]
+        votes = cosine * self.vote[toxic]
+        score = (np.bincount(near, votes * toxic) + PRIOR_WEIGHT * self.share) / (np.bincount(near, votes) + PRIOR_WEIGHT)
+        best = np.searchsorted(near, np.arange(rows))
+        return np.minimum(1.0, score), self.ids[example[best]], np.minimum(1.0, cosine[best])
+
+
+def _runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of the runs from ``starts`` to ``ends``, and the run that each belongs to."""
+    sizes = ends - starts
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
 
 
 def learn(labelled: DataFrame, row_id: str = "doc_id", text: str = "text", label: str = "toxic", share: float | None = None) -> Index | float:
@@ -168,29 +198,32 @@ def _index(postings, people, share: float, sizes: dict[int, int]) -> Index:
     weight = (1 + np.log(postings["n"].to_numpy())) * idf[term]
     ids, example = np.unique(postings["id"].to_numpy(), return_inverse=True)
     weight /= np.sqrt(np.bincount(example, weight**2))[example]
-    # Examples led by the same term stand together, which keeps the bounds of the blocks tight.
+    # Examples are ordered by their heaviest term, then by id.
     lead = np.zeros(len(ids), np.int64)
     heaviest = np.lexsort((term, weight))
     lead[example[heaviest]] = term[heaviest]
-    place = np.empty(len(ids), np.int64)
     order = np.lexsort((ids, lead))
-    place[order] = np.arange(len(ids))
-    example, ids = place[example], ids[order]
-    blocks = 1 + (len(ids) - 1) // BLOCK_EXAMPLES
-    order = np.lexsort((example, term))
-    term, example, weight = term[order], example[order], weight[order]
-    cell = term * blocks + example // BLOCK_EXAMPLES
-    cells = np.arange(len(terms) * blocks)
-    most = np.zeros(len(cells))
-    np.maximum.at(most, cell, weight)
+    ids, example = ids[order], np.argsort(order)[example]
+    # Rows with the same id count as one example.
+    cells, cell = np.unique(example * len(terms) + term, return_inverse=True)
+    weight, (example, term) = np.bincount(cell, weight), np.divmod(cells, len(terms))
+    examples = np.bincount(term, minlength=len(terms))
+    place = np.full(len(terms), -1)
+    commonest = np.argsort(-examples, kind="stable")[:COMMON_TERMS]
+    place[commonest] = np.arange(len(commonest))
+    is_common = place[term] >= 0
+    common = np.zeros((len(commonest), len(ids)), np.float32)
+    common[place[term[is_common]], example[is_common]] = weight[is_common]
+    rare = np.flatnonzero(~is_common)
+    rare = rare[np.argsort(term[rare], kind="stable")]
     label = people.set_index("id")["toxic"]
     toxic = label.loc[ids].to_numpy()
     vote = np.array([(1 - share) / sizes[0], share / sizes[1]]) * len(people)
     bare = np.bincount(label.drop(ids).to_numpy(), minlength=2) * vote
-    shape = (len(terms), blocks)
     return Index(
-        terms, idf, np.searchsorted(cell, cells).reshape(shape), np.searchsorted(cell, cells, "right").reshape(shape), most.reshape(shape),
-        example, weight, ids, toxic, vote, share, float(bare[1] / bare.sum()) if bare.sum() else share,
+        terms, idf, np.searchsorted(example, np.arange(len(ids) + 1)), term, weight,
+        common, place, np.searchsorted(term[rare], np.arange(len(terms) + 1)), example[rare], weight[rare],
+        ids, toxic, vote, share, float(bare[1] / bare.sum()) if bare.sum() else share,
     )
 
 
@@ -208,16 +241,20 @@ def score(docs: DataFrame, index: Index | float, text: str = "text", prefix: str
     def rate(batches):
         index = model_of(shared)
         for batch in batches:
-            found = [(index.share_without_terms, None, None)] * batch.num_rows
+            scores = np.full(batch.num_rows, index.share_without_terms)
+            nearest, cosines = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
+            bare = np.ones(batch.num_rows, bool)
             data, offsets = flat(batch.column(kept.index(text)))
             for first, _, part, at in slices(data, offsets):
                 row, term, count = _terms(part, at, index.terms)
                 term = np.searchsorted(index.terms, term)
-                own, starts = np.unique(row, return_index=True)
-                for r, start, end in zip(own, starts, np.r_[starts[1:], len(row)]):
-                    found[first + r] = index.score(term[start:end], count[start:end])
-            columns = list(zip(*found)) or [[], [], []]
-            values = [pa.array(columns[0], pa.float64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())]
+                own, row = np.unique(row, return_inverse=True)
+                bare[first + own] = False
+                for start in range(0, len(own), ROWS):
+                    some = first + own[start : start + ROWS]
+                    low, high = np.searchsorted(row, (start, start + ROWS))
+                    scores[some], nearest[some], cosines[some] = index.scores(row[low:high] - start, term[low:high], count[low:high])
+            values = [pa.array(scores), pa.array(nearest, mask=bare), pa.array(cosines, mask=bare)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *values], names=[*kept, *made])
 
     return docs.mapInArrow(rate, schema)
