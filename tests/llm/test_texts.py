@@ -55,6 +55,26 @@ def test_passages_beside_others_as_frequent_are_cut(spark):
     assert found == {i: t if i < 100 else prose(200 + i, 9) for i, t in docs}
 
 
+def test_lines_without_repeats_leave_before_the_shuffle(spark, monkeypatch, capsys):
+    def explained(table, name, stored=repeated_passages.stored):
+        if name == "chunks":
+            table.explain()
+        return stored(table, name)
+
+    monkeypatch.setattr(repeated_passages, "stored", explained)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(i, f"{prose(i, 9)}\n{prose(99, 60)}") for i in range(3)], SCHEMA)
+        found = {r["doc_id"]: r["text"] for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert found == {0: f"{prose(0, 9)}\n{prose(99, 60)}", 1: prose(1, 9), 2: prose(2, 9)}
+    plan = capsys.readouterr().out
+    # Plans are printed from the last step to the first.
+    assert 0 < plan.find("SortMergeJoin") < plan.find("BroadcastHashJoin")
+
+
 def test_only_near_copies_keep_shared_passages(spark):
     passage, story = prose(1, 60), "\n".join(prose(10 + i, 40) for i in range(6))
     edited = story.replace(prose(12, 40), f"{prose(12, 40)} changed")

@@ -51,7 +51,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_folder(spark)}/intermediate/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    # Packs texts tighter than the usual codec.
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -42,6 +42,11 @@ def _key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
+def _repeated_among(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``lines`` that are in ``repeated``, with its columns; most others leave before the shuffle."""
+    return possibly_among(lines, "hash", repeated, "likely").where("likely").drop("likely").join(repeated, "hash")
+
+
 def _chunks(texts: DataFrame) -> DataFrame:
     """Chunks of repeated lines: where each stands in its text, its size and its hash."""
     line = F.transform(F.split("text", NEWLINE), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("chars")))
@@ -62,7 +67,7 @@ def _chunks(texts: DataFrame) -> DataFrame:
         | ~before("same_below")
         | (F.pmod(F.xxhash64(before("hash"), "hash"), F.lit(BORDER_RATE)) == 0)
     )
-    numbered = lines.drop("above", "below").join(repeated, "hash").withColumn("border", border.cast("int")).withColumn("chunk", F.sum("border").over(order))
+    numbered = _repeated_among(lines.drop("above", "below"), repeated).withColumn("border", border.cast("int")).withColumn("chunk", F.sum("border").over(order))
     content = F.transform(F.array_sort(F.collect_list(F.struct("place", "hash"))), lambda x: x["hash"])
     chunks = numbered.groupBy("key", "chunk").agg(
         F.any_value("id").alias("id"),
