@@ -47,6 +47,28 @@ def test_repeats_in_large_tables_are_counted_in_more_tasks(visits, monkeypatch,
     assert ", 32)" in capsys.readouterr().out
 
 
+def test_only_visits_that_may_repeat_are_shuffled_whole(visits, capsys):
+    quality.duplicate_rows_per_day(visits).explain()
+    plan = capsys.readouterr().out
+    whole = [part for part in plan.split("Exchange hashpartitioning(")[1:] if "landing_page" in part.split(")")[0]]
+    assert len(whole) == 1 and "getbit" in whole[0]
+
+
+def test_repeats_are_equal_in_every_column(spark):
+    morning, night, next_day = START, START + dt.timedelta(hours=23), START + dt.timedelta(days=1)
+    rows = [
+        ("a", morning, "/", "x", None, None, "text"), ("a", morning, "/", "x", None, None, "text"),
+        ("a", morning, "/", "x", None, "text", None), ("a", morning, "/", "x", None, None, ""), ("a", morning, "/", "x", None, None, None),
+        (None, night, None, None, None, None, None), (None, night, None, None, None, None, None), (None, night, None, None, None, None, None),
+        ("a", next_day, "/", "x", None, None, "text"),
+        ("b", None, "/", "x", None, None, None), ("b", None, "/", "x", None, None, None),
+    ]
+    found = quality.duplicate_rows_per_day(spark.createDataFrame(rows, SESSIONS_SCHEMA)).collect()
+    assert {tuple(r) for r in found} == {(START.date(), 8, 5, 3), (next_day.date(), 1, 1, 0), (None, 2, 1, 1)}
+    assert len(found) == 3
+    assert quality.duplicate_rows_per_day(spark.createDataFrame([], SESSIONS_SCHEMA)).collect() == []
+
+
 def test_lead_features_of_large_tables_take_more_tasks(spark, visits, monkeypatch, capsys):
     rows = [(v, str(i), 10, START + dt.timedelta(days=i % 6), None, None, 142) for i, v in enumerate(["busy", "a", "b", "busy", None, "unknown"])]
     leads = spark.createDataFrame(rows, LEADS_SCHEMA)
