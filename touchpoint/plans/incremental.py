@@ -105,12 +105,13 @@ def merge_visitor_batch(
     that arrived with this batch. Only the visitors of the batch are written;
     after ``compact_every`` merges the whole mart is written as one.
     """
-    batch_winners = attr.credited_visits(batch_sessions).checkpoint()
-    touched = (
-        batch_winners.select("visitor_id")
-        .unionByName(new_leads.filter(F.col("visitor_id").isNotNull()).select("visitor_id"))
-        .distinct()
+    # One row per visitor of the batch, with the winning visit if there is one: written once, as every step below needs it.
+    batch = (
+        attr.credited_visits(batch_sessions).withColumn("_visited", F.lit(True))
+        .join(new_leads.filter(F.col("visitor_id").isNotNull()).select("visitor_id").distinct(), "visitor_id", "full")
+        .checkpoint()
     )
+    batch_winners, touched = batch.filter("_visited").drop("_visited"), batch.select("visitor_id")
     merges = _merges(spark, name)
     if merges:
         stored = spark.read.schema(MERGED_SCHEMA).parquet(*[f"{root}/{name}/{m}" for m in merges])
