@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from touchpoint.operators import features, quality, sizing, traffic
+from touchpoint.operators import features, quality, sizing, touches, traffic
 from touchpoint.sources.schemas import LEADS_SCHEMA, SESSIONS_SCHEMA
 
 START = dt.datetime(2025, 3, 1)
@@ -69,6 +69,38 @@ def test_repeats_are_equal_in_every_column(spark):
     assert quality.duplicate_rows_per_day(spark.createDataFrame([], SESSIONS_SCHEMA)).collect() == []
 
 
+def test_visits_without_a_sale_are_dropped_before_the_join(spark, visits, capsys):
+    won = spark.createDataFrame([("a",), (None,)], "visitor_id string")
+    touches._touch_points(visits, won).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("LeftSemi") < plan.index("getbit")  # the plan names the last step first
+
+
+@pytest.mark.parametrize("model", ["linear", "position", "time_decay"])
+def test_touches_are_the_distinct_paid_visits_of_buyers(spark, model):
+    paid = ("a", START, "/", "x", "cpc", None, None)
+    rows = [
+        paid, paid, ("a", START, "/other", "x", "cpc", None, None), ("a", START, "/", None, "cpm", "c", None),
+        ("a", START, "/", "x", "organic", None, None), ("a", START, "/", "x", None, None, None),
+        (None, START, "/", "x", "cpc", None, None), ("other", START, "/", "x", "cpc", None, None),
+    ]
+    later = START + dt.timedelta(days=1)
+    sales = [("a", "1", 30, later, None, None, 142), (None, "2", 50, later, None, None, 142), ("unseen", "3", 70, later, None, None, 142)]
+    sales += [sales[0], ("other", "4", 90, later, None, None, 1)]
+
+    def credit(visits, leads):
+        found = touches.touch_credit(spark.createDataFrame(visits, SESSIONS_SCHEMA), spark.createDataFrame(leads, LEADS_SCHEMA), model)
+        return {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()}
+
+    found = credit(rows, sales)
+    assert set(found) == {("x", "cpc", None), (None, "cpm", "c")}
+    assert sum(leads for leads, _ in found.values()) == pytest.approx(1)
+    assert sum(revenue for _, revenue in found.values()) == pytest.approx(30)
+    if model != "position":  # which of the touches at one moment is the first or last is a matter of their tags
+        assert found["x", "cpc", None] == pytest.approx((2 / 3, 20))
+    assert credit([], sales) == credit(rows, []) == {}
+
+
 def test_lead_features_of_large_tables_take_more_tasks(spark, visits, monkeypatch, capsys):
     rows = [(v, str(i), 10, START + dt.timedelta(days=i % 6), None, None, 142) for i, v in enumerate(["busy", "a", "b", "busy", None, "unknown"])]
     leads = spark.createDataFrame(rows, LEADS_SCHEMA)
