@@ -126,6 +126,27 @@ def test_visitor_merge_writes_only_the_visitors_of_its_batch(spark, scratch):
     assert sorted(map(tuple, spark.read.table(name).collect()), key=repr) == sorted(map(tuple, expected), key=repr)
 
 
+def test_visitor_merge_reads_new_leads_once(spark, scratch):
+    # Made-up rows: a visit without a visitor, a visit that comes twice, leads with and without a visit in the batch.
+    visits = [("a", 1), ("b", 1), ("b", 1), (None, 1), ("b", 2)]
+    sessions = spark.createDataFrame([(v, dt.datetime(2025, 4, day), "/", "vk", "cpc", None, None) for v, day in visits], SESSIONS_SCHEMA)
+    leads = spark.createDataFrame([(v, str(i), 10, dt.datetime(2025, 4, 2, 9), None, None, 142) for i, v in enumerate(["a", "a", "b", None, "unseen"])], LEADS_SCHEMA)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    name, root = "visitor_merge_reads", os.path.join(scratch, "jobs-merge-reads")
+    first, second = (sessions.filter(F.dayofmonth("visit_date") == day) for day in (1, 2))
+    merge_visitor_batch(spark, name, root, first, leads.limit(0), leads.limit(0))
+    merge_visitor_batch(spark, name, root, second, leads.mapInArrow(counted, LEADS_SCHEMA), leads)
+    assert rows_read.value == leads.count()
+    expected = attr.last_paid_click(sessions, leads).collect()
+    assert sorted(map(tuple, spark.read.table(name).collect()), key=repr) == sorted(map(tuple, expected), key=repr)
+
+
 def test_partition_refresh_keeps_untouched_days(spark, scratch):
     folder = data_folder("sf0.001")
     sessions, leads = read_sessions(spark, folder), read_leads(spark, folder)
